@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from skyreel.functions.films import DECIMAL_PATTERN, VALID_RATINGS, genre_tokens, rating_value, release_year
 
-_VALUE = rating_value("rating")
+def _value() -> Column:
+    return rating_value("rating")
 
 
 def _ratio(s: Column, n: Column) -> Column:
@@ -26,7 +27,7 @@ def _ratio(s: Column, n: Column) -> Column:
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per film: ``rating_cnt`` (ratings with text) and ``avg_rating`` (mean of values)."""
     return ratings.groupBy(F.col("movie_id").alias("movieId")).agg(
-        F.count("rating").alias("rating_cnt"), F.avg(_VALUE).alias("avg_rating")
+        F.count("rating").alias("rating_cnt"), F.avg(_value()).alias("avg_rating")
     )
 
 
@@ -50,7 +51,7 @@ def film_genres(films: DataFrame) -> DataFrame:
 def _per_film_values(ratings: DataFrame) -> DataFrame:
     """Per film: sum and count of rating values and number of rating rows (map-side combined)."""
     return ratings.groupBy("movie_id").agg(
-        F.sum(_VALUE).alias("_v_sum"), F.count(_VALUE).alias("_v_n"), F.count(F.lit(1)).alias("_rows")
+        F.sum(_value()).alias("_v_sum"), F.count(_value()).alias("_v_n"), F.count(F.lit(1)).alias("_rows")
     )
 
 
@@ -165,8 +166,8 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per user: rows, rows with a value, mean value, distinct films, first and last rating time."""
     return ratings.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ratings"),
-        F.count(_VALUE).alias("valid"),
-        F.avg(_VALUE).alias("avg_rating"),
+        F.count(_value()).alias("valid"),
+        F.avg(_value()).alias("avg_rating"),
         F.countDistinct("movie_id").alias("distinct_films"),
         F.min("rated_at").alias("first_rated"),
         F.max("rated_at").alias("last_rated"),
@@ -206,7 +207,7 @@ def best_films_by_genre(films: DataFrame, ratings: DataFrame, k: int = 3, min_va
     """Per genre, the ``k`` best-rated listed films among films with ``min_values`` values."""
     per_film = (
         ratings.groupBy(F.col("movie_id"))
-        .agg(F.count(_VALUE).alias("n"), F.avg(_VALUE).alias("avg_rating"))
+        .agg(F.count(_value()).alias("n"), F.avg(_value()).alias("avg_rating"))
         .where(F.col("n") >= min_values)
     )
     candidates = films.select("movie_id", "title", F.explode(genre_tokens("genres")).alias("genre")).join(
@@ -239,7 +240,7 @@ def ratings_by_month(ratings: DataFrame) -> DataFrame:
     """Per calendar month (yyyy-MM, UTC) of rating time: rows, rows with a value, mean value."""
     day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
     return ratings.groupBy(F.date_format(day, "yyyy-MM").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(_VALUE).alias("valid"), F.avg(_VALUE).alias("avg_rating")
+        F.count(F.lit(1)).alias("rows"), F.count(_value()).alias("valid"), F.avg(_value()).alias("avg_rating")
     )
 
 
@@ -247,8 +248,8 @@ def rating_value_histogram(ratings: DataFrame) -> DataFrame:
     """Rows and share of all rows per rating value ('4.0'), plus 'null' and 'invalid' buckets."""
     bucket = (
         F.when(F.col("rating").isNull(), F.lit("null"))
-        .when(_VALUE.isNull(), F.lit("invalid"))
-        .otherwise(F.format_string("%.1f", _VALUE))
+        .when(_value().isNull(), F.lit("invalid"))
+        .otherwise(F.format_string("%.1f", _value()))
     )
     counts = ratings.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
     # The histogram has one row per distinct value, so the total is taken over a handful of rows.
@@ -264,8 +265,8 @@ def rating_checks(films: DataFrame, ratings: DataFrame) -> DataFrame:
     joined = ratings.join(listed, "movie_id", "left")
     fails = [
         F.when(F.col("rating").isNull(), F.lit("no_rating")),
-        F.when(F.col("rating").isNotNull() & _VALUE.isNull(), F.lit("bad_rating")),
-        F.when(_VALUE.isNotNull() & ~_VALUE.isin(*VALID_RATINGS), F.lit("out_of_range")),
+        F.when(F.col("rating").isNotNull() & _value().isNull(), F.lit("bad_rating")),
+        F.when(_value().isNotNull() & ~_value().isin(*VALID_RATINGS), F.lit("out_of_range")),
         F.when(F.col("_listed").isNull(), F.lit("unknown_film")),
     ]
     return joined.select("user_id", "movie_id", "rating", "rated_at", F.concat_ws(",", *fails).alias("reason"))

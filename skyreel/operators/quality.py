@@ -82,22 +82,25 @@ def duplicate_station_days(observations: DataFrame) -> DataFrame:
     )
 
 
-def lag_seconds():
-    """Seconds from the start of the observation day (00:00 UTC) to the row's arrival."""
-    return F.unix_seconds(F.col("received_at")) - F.unix_date(F.col("date")).cast("bigint") * SECONDS_PER_DAY
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+
+
+def lag_micros():
+    """Microseconds from the start of the observation day (00:00 UTC) to the row's arrival."""
+    return F.unix_micros(F.col("received_at")) - F.unix_date(F.col("date")).cast("bigint") * MICROS_PER_DAY
 
 
 def late_arrival_report(observations: DataFrame, late_days: int = 3) -> DataFrame:
     """Per observation day: rows, rows arriving more than ``late_days`` after the day began,
     and the longest delay in whole days."""
-    lag = lag_seconds()
+    lag = lag_micros()
     return (
         observations.where(F.col("date").isNotNull())
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(lag > late_days * SECONDS_PER_DAY, 1)).alias("late_rows"),
-            F.floor(F.max(lag) / SECONDS_PER_DAY).cast("bigint").alias("max_lag_days"),
+            F.count(F.when(lag > late_days * MICROS_PER_DAY, 1)).alias("late_rows"),
+            F.floor(F.max(lag) / F.lit(MICROS_PER_DAY)).cast("bigint").alias("max_lag_days"),
         )
     )
 
