@@ -58,6 +58,10 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str], orde
     Applying the same batch twice changes nothing. Write the result to a new location: a
     table must not be overwritten while it is being read.
     """
+    keys = list(keys)
     resolved = resolve_batch(batch, keys, order_by)
-    kept = target.join(resolved.select(*keys), list(keys), "left_anti")
+    # Keys compare null-safely: a NULL key part is a value like any other.
+    batch_keys = resolved.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    kept = target.join(batch_keys, same_key, "left_anti")
     return kept.unionByName(resolved.select(*target.columns))
