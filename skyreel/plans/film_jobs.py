@@ -136,4 +136,17 @@ def publish_results_to_database(spark, tables_dir):
     return current.select("movieId", "title", "avgRating")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
+
+def rating_prediction_model(spark, tables_dir):
+    """Predict each active user's latest valid rating from a model trained on the rest; the
+    trained model is kept under the shared folder for later scoring."""
+    from skyreel.operators.models import predict_latest_ratings
+
+    return predict_latest_ratings(_ratings(spark, tables_dir), model_path=new_work_dir(spark, "rating-model"))
+
+
+def user_film_recommendations(spark, tables_dir):
+    """Ten best unrated films per user from the rating model fitted on all valid ratings."""
+    from skyreel.operators.models import recommend_unrated
+
+    return recommend_unrated(_ratings(spark, tables_dir), _films(spark, tables_dir))

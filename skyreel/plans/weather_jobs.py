@@ -194,4 +194,9 @@ def station_day_upsert(spark, tables_dir):
     return station_day_batches_upsert(_obs(spark, tables_dir), new_work_dir(spark, "station-day"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
+
+def station_climate_clusters(spark, tables_dir):
+    """k-means clusters of stations by seasonal temperature and precipitation profile."""
+    from skyreel.operators.models import station_climate_clusters as clusters
+
+    return clusters(_obs(spark, tables_dir))
