@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyreel.functions.weather import EVENT_NAMES, event_flag
-from skyreel.sources.keyed import publish_keyed_table
+from skyreel.operators.upsert import latest_by_key, merge_latest
+from skyreel.sources.keyed import VERSION
 
 STATION_DAY_KEY = ("station", "date")
 
@@ -52,14 +53,14 @@ def late_observation_watermark_counts(observations: DataFrame, delay_days: int =
     )
 
 
-def arrival_month(received_at: str = "received_at"):
-    """First day (UTC) of the month a row arrived in."""
+def arrival_period(received_at: str = "received_at", unit: str = "quarter"):
+    """First day (UTC) of the month or quarter a row arrived in."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(received_at)) / 86400).cast("int"))
-    return F.trunc(day, "month")
+    return F.trunc(day, unit)
 
 
-def station_day_batches_upsert(observations: DataFrame, output_dir: str) -> DataFrame:
-    """Merge observations, batch by month of arrival, into a station-day table.
+def station_day_batches_upsert(observations: DataFrame, output_dir: str, period: str = "quarter") -> DataFrame:
+    """Merge observations, batch by quarter (or ``period``) of arrival, into a station-day table.
 
     Rows without a date are written to ``<output_dir>/quarantine``. The station-day table at
     ``<output_dir>/station_day`` keeps, per station and day, the row that arrived last; because
@@ -67,14 +68,19 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str) -> Data
     """
     spark = observations.sparkSession
     observations.where(F.col("date").isNull()).write.parquet(f"{output_dir}/quarantine")
-    dated = observations.where(F.col("date").isNotNull()).withColumn("_batch", arrival_month())
-    # One entry per month of arrival: a short list of batch labels, not data.
+    dated = observations.where(F.col("date").isNotNull()).withColumn("_batch", arrival_period(unit=period))
+    # One entry per period of arrival: a short list of batch labels, not data.
     batches = sorted(r[0] for r in dated.select("_batch").distinct().collect())
     table = f"{output_dir}/station_day"
     current = None
-    for batch in batches:
+    for number, batch in enumerate(batches, start=1):
         rows = dated.where(F.col("_batch") == batch).drop("_batch")
-        current = publish_keyed_table(rows, table, STATION_DAY_KEY, order_by="received_at", latest_wins=True)
+        merged = latest_by_key(rows, STATION_DAY_KEY, "received_at") if current is None else merge_latest(
+            current, rows, STATION_DAY_KEY, "received_at"
+        )
+        path = f"{table}/{VERSION}={number}"
+        merged.write.parquet(path)
+        current = spark.read.parquet(path)
     if current is None:
         return observations.limit(0)
     return current

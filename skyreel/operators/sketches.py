@@ -35,7 +35,8 @@ def approx_distinct_counts(
     every group that is truly small is recounted.
     """
     groups = list(groups)
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(item, rsd).alias("_est"))
+    # One row per group: kept so that the small-group selection and the answer share one pass.
+    est = df.groupBy(*groups).agg(F.approx_count_distinct(item, rsd).alias("_est")).checkpoint()
     small = est.where(F.col("_est") <= 2 * exact_up_to).select(*[F.col(g).alias(f"_s_{g}") for g in groups])
     small = broadcast_if_small(small)
     in_small = [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in groups]

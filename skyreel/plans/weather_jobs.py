@@ -185,7 +185,7 @@ def approx_distinct_stations_per_region(spark, tables_dir):
 
 
 def station_day_upsert(spark, tables_dir):
-    """Merge the observations into the station-day table batch by batch (by month of arrival).
+    """Merge the observations into the station-day table batch by batch (by quarter of arrival).
 
     Rows without a date go to a quarantine table. Returns the final station-day table.
     """
