@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyreel.functions.weather import EVENT_NAMES, event_flag
-from skyreel.operators.upsert import latest_by_key, merge_latest
-from skyreel.sources.keyed import VERSION
+from skyreel.sources.keyed import merge_latest_into_partitioned_table, read_partitioned_table
 
 STATION_DAY_KEY = ("station", "date")
 
@@ -63,8 +62,9 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     """Merge observations, batch by quarter (or ``period``) of arrival, into a station-day table.
 
     Rows without a date are written to ``<output_dir>/quarantine``. The station-day table at
-    ``<output_dir>/station_day`` keeps, per station and day, the row that arrived last; because
-    the merge keeps the latest row whether stored or new, batches may come in any order.
+    ``<output_dir>/station_day`` is partitioned by month of date and keeps, per station and day,
+    the row that arrived last; each batch rewrites only the months it touches. Because the
+    merge keeps the latest row whether stored or new, batches may come in any order.
     """
     spark = observations.sparkSession
     observations.where(F.col("date").isNull()).write.parquet(f"{output_dir}/quarantine")
@@ -72,15 +72,15 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     # One entry per period of arrival: a short list of batch labels, not data.
     batches = sorted(r[0] for r in dated.select("_batch").distinct().collect())
     table = f"{output_dir}/station_day"
-    current = None
     for number, batch in enumerate(batches, start=1):
         rows = dated.where(F.col("_batch") == batch).drop("_batch")
-        merged = latest_by_key(rows, STATION_DAY_KEY, "received_at") if current is None else merge_latest(
-            current, rows, STATION_DAY_KEY, "received_at"
+        merge_latest_into_partitioned_table(
+            rows, table, f"{output_dir}/staging/{number}", STATION_DAY_KEY, "received_at", date_month()
         )
-        path = f"{table}/{VERSION}={number}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return observations.limit(0)
-    return current
+    current = read_partitioned_table(spark, table)
+    return observations.limit(0) if current is None else current.select(*observations.columns)
+
+
+def date_month(date: str = "date"):
+    """Month of the observation day as yyyy-MM, the station-day table's partition."""
+    return F.date_format(F.col(date), "yyyy-MM")

@@ -102,3 +102,49 @@ def publish_jdbc(
         + f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})"
     )
     run_sql(statement)
+
+
+PERIOD = "period"
+
+
+def merge_latest_into_partitioned_table(
+    batch: DataFrame,
+    table_dir: str,
+    staging_dir: str,
+    keys: Sequence[str],
+    order_by: str,
+    period,
+) -> None:
+    """Merge ``batch`` into a table partitioned by ``period`` (a Column of the rows, such as
+    the month of a date), keeping the row with the greatest ``order_by`` per key.
+
+    Only the periods the batch touches are read, merged and replaced; the rest of the table is
+    left alone, so a batch costs its own size plus the periods it touches, not the table. The
+    merged periods are first written to ``staging_dir`` and then swapped in with a dynamic
+    partition overwrite, so the table is never overwritten while being read. Merging the same
+    batch twice changes nothing, which makes replays after a failure safe.
+    """
+    spark = batch.sparkSession
+    keyed = batch.withColumn(PERIOD, period)
+    touched = keyed.select(PERIOD).distinct()
+    current = _versions(spark, table_dir)
+    if current is not None:
+        # The touched periods are few (a batch spans days to months), so this semi-join only
+        # selects partitions; the table side is pruned to them.
+        current = current.join(F.broadcast(touched), PERIOD, "left_semi")
+        keyed = current.unionByName(keyed.select(*current.columns))
+    merged = latest_by_key(keyed, list(keys) + [PERIOD], order_by)
+    merged.write.mode("overwrite").partitionBy(PERIOD).parquet(staging_dir)
+    (
+        spark.read.parquet(staging_dir)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PERIOD)
+        .parquet(table_dir)
+    )
+
+
+def read_partitioned_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """A table written by :func:`merge_latest_into_partitioned_table`, without its period."""
+    table = _versions(spark, table_dir)
+    return None if table is None else table.drop(PERIOD)

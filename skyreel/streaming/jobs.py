@@ -12,10 +12,16 @@ from pyspark.sql import types as T
 
 from skyreel.functions.weather import EVENT_NAMES, event_flag, fahrenheit_to_celsius
 from skyreel.operators import weather as w
-from skyreel.sources.keyed import VERSION, publish_keyed_table, read_keyed_table
+from skyreel.sources.keyed import (
+    VERSION,
+    merge_latest_into_partitioned_table,
+    publish_keyed_table,
+    read_keyed_table,
+    read_partitioned_table,
+)
 
 # Files taken per micro-batch; a bound on the work of one batch.
-FILES_PER_BATCH = 32
+FILES_PER_BATCH = 64
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -100,20 +106,23 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
 def streaming_observation_ingest(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Ingest observations into the station-day table; rows without a date are quarantined.
 
-    Each micro-batch merges its dated rows into ``<table>/station_day`` keeping the latest
-    arrival per station and day, and writes its undated rows to ``<table>/quarantine``.
+    Each micro-batch merges its dated rows into ``<table>/station_day`` (partitioned by month
+    of date, only touched months rewritten) keeping the latest arrival per station and day, and
+    writes its undated rows to ``<table>/quarantine``. Both steps are idempotent, so a batch
+    replayed after a restart changes nothing.
     """
 
     def apply(df: DataFrame, batch_id: int) -> None:
         df.where(F.col("date").isNull()).write.mode("overwrite").parquet(f"{table}/quarantine/batch={batch_id}")
         dated = df.where(F.col("date").isNotNull())
-        publish_keyed_table(
-            dated, f"{table}/station_day", ["station", "date"], order_by="received_at", latest_wins=True,
-            version=batch_id + 1,
+        merge_latest_into_partitioned_table(
+            dated, f"{table}/station_day", f"{table}/staging/{batch_id}", ["station", "date"], "received_at",
+            F.date_format("date", "yyyy-MM"),
         )
 
     drain(stream.writeStream.foreachBatch(apply), checkpoint)
-    return read_keyed_table(stream.sparkSession, f"{table}/station_day")
+    result = read_partitioned_table(stream.sparkSession, f"{table}/station_day")
+    return result.select(*stream.columns)
 
 
 def incremental_station_season_stats(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
