@@ -74,9 +74,7 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     table = f"{output_dir}/station_day"
     for number, batch in enumerate(batches, start=1):
         rows = dated.where(F.col("_batch") == batch).drop("_batch")
-        merge_latest_into_partitioned_table(
-            rows, table, f"{output_dir}/staging/{number}", STATION_DAY_KEY, "received_at", date_month()
-        )
+        merge_latest_into_partitioned_table(rows, table, STATION_DAY_KEY, "received_at", date_month(), version=number)
     current = read_partitioned_table(spark, table)
     return observations.limit(0) if current is None else current.select(*observations.columns)
 

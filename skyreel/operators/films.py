@@ -48,6 +48,20 @@ def film_genres(films: DataFrame) -> DataFrame:
     return films.select("movie_id", F.explode(genre_tokens("genres")).alias("genre"))
 
 
+def join_genre_ratings(movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per rating event and genre of the rated film (inner many-to-many join).
+
+    This is the row-level form; :func:`genre_average_rating` reduces ratings per film first,
+    which gives the same means while shuffling films instead of events.
+    """
+    return movie_genres.join(ratings, "movie_id")
+
+
+def filter_min_ratings(stats: DataFrame, min_ratings: int = 5000, count_col: str = "rating_cnt") -> DataFrame:
+    """Films with at least ``min_ratings`` ratings."""
+    return stats.where(F.col(count_col) >= min_ratings)
+
+
 def _per_film_values(ratings: DataFrame) -> DataFrame:
     """Per film: sum and count of rating values and number of rating rows (map-side combined)."""
     return ratings.groupBy("movie_id").agg(
@@ -85,7 +99,7 @@ def _top_k(stats: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 def best_films(films: DataFrame, ratings: DataFrame, min_ratings: int = 5000, k: int = 10) -> DataFrame:
     """Top ``k`` films by mean rating among films with at least ``min_ratings`` ratings."""
-    stats = movie_rating_stats(ratings).where(F.col("rating_cnt") >= min_ratings)
+    stats = filter_min_ratings(movie_rating_stats(ratings), min_ratings)
     top = _top_k(stats, [F.col("avg_rating").desc_nulls_last(), F.col("movieId").asc()], k)
     return attach_titles(top, films).select("movieId", "title", "avg_rating")
 

@@ -1,38 +1,77 @@
 """Keyed result tables on shared storage, and upserts into database tables over JDBC.
 
-A keyed Parquet table is a folder of versions, ``<table>/version=<n>``; the greatest version is
-the table. Publishing reads the current version, merges the batch into it by key and writes
-the merge as the next version, so a table is never overwritten while it is read and a failed
-publish leaves the current version untouched.
+Tables are append-only folders: every write goes to a fresh ``version=<n>/attempt=<id>``
+folder and nothing is ever overwritten or deleted, so a table is never rewritten while it is
+read and a failed or replayed write leaves earlier data intact. Readers take the newest attempt
+of the newest version.
+
+* A *keyed table* (:func:`publish_keyed_table`) stores a full snapshot per version.
+* A *period table* (:func:`merge_latest_into_partitioned_table`) stores, per version, only the
+  periods (for example months of a date) that the version changed; the table is the newest
+  folder of each period, so a batch costs the periods it touches, not the whole table.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyreel.operators.upsert import latest_by_key, merge_latest, upsert_by_key
 
 VERSION = "version"
+ATTEMPT = "attempt"
+PERIOD = "period"
+
+
+def new_attempt() -> str:
+    """A fresh attempt label; later attempts sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
 
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/{VERSION}={version}/{ATTEMPT}={new_attempt()}"
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+
+def _all_versions(spark: SparkSession, table_dir: str, max_version: int | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_dir)
+        df = spark.read.parquet(table_dir)
     except AnalysisException:
         return None
+    return df if max_version is None else df.where(F.col(VERSION) <= max_version)
 
 
-def read_keyed_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current version of a keyed table, or None when it has never been published."""
-    allv = _versions(spark, table_dir)
-    if allv is None:
+def _newest(df: DataFrame) -> DataFrame | None:
+    """Rows of the newest attempt of the newest version (one driver-side lookup of two labels)."""
+    head = df.select(VERSION, ATTEMPT).distinct().orderBy(F.col(VERSION).desc(), F.col(ATTEMPT).desc()).first()
+    if head is None:
         return None
-    latest = allv.agg(F.max(VERSION)).first()[0]
-    return allv.where(F.col(VERSION) == latest).drop(VERSION)
+    return df.where((F.col(VERSION) == head[0]) & (F.col(ATTEMPT) == head[1])).drop(VERSION, ATTEMPT)
+
+
+def read_keyed_table(spark: SparkSession, table_dir: str, max_version: int | None = None) -> DataFrame | None:
+    """The current snapshot of a keyed table (optionally as of ``max_version``), or None."""
+    allv = _all_versions(spark, table_dir, max_version)
+    return None if allv is None else _newest(allv)
+
+
+def _latest_version(spark: SparkSession, table_dir: str) -> int:
+    allv = _all_versions(spark, table_dir)
+    if allv is None:
+        return 0
+    return allv.agg(F.max(VERSION)).first()[0] or 0
+
+
+def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write ``df`` as a new attempt of ``version``; returns its folder."""
+    path = version_path(table_dir, version)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def publish_keyed_table(
@@ -43,24 +82,18 @@ def publish_keyed_table(
     latest_wins: bool = False,
     version: int | None = None,
 ) -> DataFrame:
-    """Upsert ``batch`` into the keyed table at ``table_dir`` and return the new version.
+    """Upsert ``batch`` into the keyed table at ``table_dir`` and return the new snapshot.
 
     By default batch rows replace rows with the same key, new keys are added and other rows
     stay (duplicate keys in the batch are resolved by ``order_by`` or rejected). With
     ``latest_wins`` the row with the greatest ``order_by`` wins whether it is stored or new, so
-    batches may be applied in any order. ``version`` names the version to write (for idempotent
-    replays); it is merged onto the greatest earlier version.
+    batches may be applied in any order. ``version`` names the version to write (a replay of
+    the same version merges onto the same base and writes a new attempt).
     """
     spark = batch.sparkSession
-    allv = _versions(spark, table_dir)
-    base = None
-    if allv is not None:
-        earlier = allv if version is None else allv.where(F.col(VERSION) < version)
-        latest = earlier.agg(F.max(VERSION)).first()[0]
-        if latest is not None:
-            base = earlier.where(F.col(VERSION) == latest).drop(VERSION)
     if version is None:
-        version = 1 if base is None else latest + 1
+        version = _latest_version(spark, table_dir) + 1
+    base = read_keyed_table(spark, table_dir, max_version=version - 1)
     if latest_wins:
         merged = latest_by_key(batch, keys, order_by) if base is None else merge_latest(
             base, batch.select(*base.columns), keys, order_by
@@ -68,9 +101,68 @@ def publish_keyed_table(
     else:
         target = batch.limit(0) if base is None else base
         merged = upsert_by_key(target, batch.select(*target.columns), keys, order_by)
-    path = f"{table_dir.rstrip('/')}/{VERSION}={version}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_snapshot(merged, table_dir, version))
+
+
+_PERIOD_DIR = re.compile(rf"^(.*/{VERSION}=(\d+)/{ATTEMPT}=([^/]+)/{PERIOD}=[^/]+)/[^/]+$")
+
+
+def _period_heads(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Newest folder of each period of a period table, from its file listing (no data read)."""
+    allv = _all_versions(spark, table_dir)
+    if allv is None:
+        return {}
+    newest: dict[str, tuple[int, str, str]] = {}
+    for file in allv.inputFiles():
+        m = _PERIOD_DIR.match(file)
+        if not m:
+            continue
+        folder, ver, att = m.group(1), int(m.group(2)), m.group(3)
+        period = folder.rsplit(f"{PERIOD}=", 1)[1]
+        if period not in newest or (ver, att) > newest[period][:2]:
+            newest[period] = (ver, att, folder)
+    return {p: v[2] for p, v in newest.items()}
+
+
+def _read_folders(spark: SparkSession, table_dir: str, folders: list[str]) -> DataFrame:
+    return spark.read.option("basePath", table_dir).parquet(*folders).drop(VERSION, ATTEMPT)
+
+
+def read_partitioned_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """A period table: the newest folder of every period, without the bookkeeping columns."""
+    heads = _period_heads(spark, table_dir)
+    if not heads:
+        return None
+    return _read_folders(spark, table_dir, sorted(heads.values())).drop(PERIOD)
+
+
+def merge_latest_into_partitioned_table(
+    batch: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    order_by: str,
+    period: Column,
+    version: int,
+) -> None:
+    """Merge ``batch`` into the period table at ``table_dir``, keeping per key the row with the
+    greatest ``order_by``.
+
+    Only the periods the batch touches (a short list, such as the months a day's arrivals
+    belong to) are read, merged and written as ``version``; other periods are untouched.
+    Merging the same batch again changes nothing, so replays after a failure are safe.
+    """
+    spark = batch.sparkSession
+    keyed = batch.withColumn(PERIOD, period)
+    touched = [r[0] for r in keyed.select(PERIOD).distinct().collect()]
+    if not touched:
+        return
+    heads = _period_heads(spark, table_dir)
+    folders = sorted(heads[p] for p in touched if p in heads)
+    if folders:
+        current = _read_folders(spark, table_dir, folders)
+        keyed = current.unionByName(keyed.select(*current.columns))
+    merged = latest_by_key(keyed, list(keys) + [PERIOD], order_by)
+    merged.write.mode("errorifexists").partitionBy(PERIOD).parquet(version_path(table_dir, version))
 
 
 def publish_jdbc(
@@ -91,60 +183,17 @@ def publish_jdbc(
     """
     staging = staging_table or f"{table}_staging"
     batch.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    cols = batch.columns
+    run_sql(merge_statement(table, staging, batch.columns, keys))
+
+
+def merge_statement(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """The ``MERGE`` statement applying a staging table to a keyed table."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    insert_cols = ", ".join(cols)
-    insert_vals = ", ".join(f"s.{c}" for c in cols)
-    statement = (
+    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    insert_cols = ", ".join(columns)
+    insert_vals = ", ".join(f"s.{c}" for c in columns)
+    return (
         f"MERGE INTO {table} t USING {staging} s ON {on} "
         + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
         + f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})"
     )
-    run_sql(statement)
-
-
-PERIOD = "period"
-
-
-def merge_latest_into_partitioned_table(
-    batch: DataFrame,
-    table_dir: str,
-    staging_dir: str,
-    keys: Sequence[str],
-    order_by: str,
-    period,
-) -> None:
-    """Merge ``batch`` into a table partitioned by ``period`` (a Column of the rows, such as
-    the month of a date), keeping the row with the greatest ``order_by`` per key.
-
-    Only the periods the batch touches are read, merged and replaced; the rest of the table is
-    left alone, so a batch costs its own size plus the periods it touches, not the table. The
-    merged periods are first written to ``staging_dir`` and then swapped in with a dynamic
-    partition overwrite, so the table is never overwritten while being read. Merging the same
-    batch twice changes nothing, which makes replays after a failure safe.
-    """
-    spark = batch.sparkSession
-    keyed = batch.withColumn(PERIOD, period)
-    touched = keyed.select(PERIOD).distinct()
-    current = _versions(spark, table_dir)
-    if current is not None:
-        # The touched periods are few (a batch spans days to months), so this semi-join only
-        # selects partitions; the table side is pruned to them.
-        current = current.join(F.broadcast(touched), PERIOD, "left_semi")
-        keyed = current.unionByName(keyed.select(*current.columns))
-    merged = latest_by_key(keyed, list(keys) + [PERIOD], order_by)
-    merged.write.mode("overwrite").partitionBy(PERIOD).parquet(staging_dir)
-    (
-        spark.read.parquet(staging_dir)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD)
-        .parquet(table_dir)
-    )
-
-
-def read_partitioned_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """A table written by :func:`merge_latest_into_partitioned_table`, without its period."""
-    table = _versions(spark, table_dir)
-    return None if table is None else table.drop(PERIOD)

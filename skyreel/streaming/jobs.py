@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,11 +12,11 @@ from pyspark.sql import types as T
 from skyreel.functions.weather import EVENT_NAMES, event_flag, fahrenheit_to_celsius
 from skyreel.operators import weather as w
 from skyreel.sources.keyed import (
-    VERSION,
     merge_latest_into_partitioned_table,
     publish_keyed_table,
     read_keyed_table,
     read_partitioned_table,
+    write_snapshot,
 )
 
 # Files taken per micro-batch; a bound on the work of one batch.
@@ -43,7 +42,7 @@ def drain(writer, checkpoint: str) -> None:
 
 
 def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id + 1}")
+    write_snapshot(df, table, batch_id + 1)
 
 
 def _event_sums():
@@ -113,11 +112,11 @@ def streaming_observation_ingest(stream: DataFrame, table: str, checkpoint: str)
     """
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        df.where(F.col("date").isNull()).write.mode("overwrite").parquet(f"{table}/quarantine/batch={batch_id}")
+        write_snapshot(df.where(F.col("date").isNull()), f"{table}/quarantine/batch={batch_id}", 1)
         dated = df.where(F.col("date").isNotNull())
         merge_latest_into_partitioned_table(
-            dated, f"{table}/station_day", f"{table}/staging/{batch_id}", ["station", "date"], "received_at",
-            F.date_format("date", "yyyy-MM"),
+            dated, f"{table}/station_day", ["station", "date"], "received_at", F.date_format("date", "yyyy-MM"),
+            version=batch_id + 1,
         )
 
     drain(stream.writeStream.foreachBatch(apply), checkpoint)
@@ -137,14 +136,9 @@ def incremental_station_season_stats(stream: DataFrame, table: str, checkpoint:
 
     def apply(df: DataFrame, batch_id: int) -> None:
         part = w.station_season_groups(w.enrich_observations(df)).select(*keys, *sums)
-        spark = df.sparkSession
-        try:
-            earlier = spark.read.parquet(f"{table}/sums").where(F.col(VERSION) <= batch_id)
-            latest = earlier.agg(F.max(VERSION)).first()[0]
-        except AnalysisException:
-            latest = None
-        if latest is not None:
-            part = part.unionByName(earlier.where(F.col(VERSION) == latest).drop(VERSION))
+        earlier = read_keyed_table(df.sparkSession, f"{table}/sums", max_version=batch_id)
+        if earlier is not None:
+            part = part.unionByName(earlier)
         merged = part.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
         _write_version(merged, f"{table}/sums", batch_id)
 

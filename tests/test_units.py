@@ -244,3 +244,33 @@ def test_no_python_evaluation_in_plans(catalogue, weather):
     for df in frames:
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_row_level_genre_join_gives_the_same_means(catalogue):
+    films, ratings = catalogue
+    joined = f.join_genre_ratings(f.film_genres(films), ratings)
+    rows = joined.groupBy("genre").agg(F.avg(rating_value("rating")).alias("m")).collect()
+    assert {r[0]: r[1] for r in rows} == {r[0]: r[1] for r in f.genre_average_rating(films, ratings).collect()}
+
+
+def test_merge_statement_names_keys_and_payload():
+    from skyreel.sources.keyed import merge_statement
+
+    sql = merge_statement("ten_movies_averagerating", "stage", ["movieId", "title", "avgRating"], ["movieId"])
+    assert sql.startswith("MERGE INTO ten_movies_averagerating t USING stage s ON t.movieId = s.movieId ")
+    assert "UPDATE SET title = s.title, avgRating = s.avgRating" in sql
+    assert sql.endswith("INSERT (movieId, title, avgRating) VALUES (s.movieId, s.title, s.avgRating)")
+
+
+def test_period_table_merges_only_touched_periods(spark, tmp_path):
+    from skyreel.sources.keyed import merge_latest_into_partitioned_table, read_partitioned_table
+
+    table = str(tmp_path / "t")
+    schema = "k int, p string, t int, v string"
+    first = spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], schema)
+    second = spark.createDataFrame([(1, "a", 2, "X"), (3, "a", 1, "z"), (1, "a", 0, "old")], schema)
+    merge_latest_into_partitioned_table(first, table, ["k"], "t", F.col("p"), version=1)
+    merge_latest_into_partitioned_table(second, table, ["k"], "t", F.col("p"), version=2)
+    merge_latest_into_partitioned_table(second, table, ["k"], "t", F.col("p"), version=2)
+    got = sorted(tuple(r) for r in read_partitioned_table(spark, table).select("k", "p", "t", "v").collect())
+    assert got == [(1, "a", 2, "X"), (2, "b", 1, "y"), (3, "a", 1, "z")]
