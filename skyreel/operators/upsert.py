@@ -52,14 +52,22 @@ def resolve_batch(batch: DataFrame, keys: Sequence[str], order_by: str | None =
     return grouped.select(guarded.alias(first_key), *keys[1:], "_row.*").select(*batch.columns)
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+def upsert_by_key(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: str | None = None,
+    unique_keys: bool = False,
+) -> DataFrame:
     """Batch rows replace target rows with the same key, new keys are added, other rows stay.
 
     Applying the same batch twice changes nothing. Write the result to a new location: a
-    table must not be overwritten while it is being read.
+    table must not be overwritten while it is being read. ``unique_keys`` declares that the
+    batch already holds one row per key (as a grouped streaming result does) and skips the
+    duplicate resolution.
     """
     keys = list(keys)
-    resolved = resolve_batch(batch, keys, order_by)
+    resolved = batch if unique_keys else resolve_batch(batch, keys, order_by)
     # Keys compare null-safely: a NULL key part is a value like any other.
     batch_keys = resolved.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     same_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]

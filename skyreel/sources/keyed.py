@@ -81,6 +81,7 @@ def publish_keyed_table(
     order_by: str | None = None,
     latest_wins: bool = False,
     version: int | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Upsert ``batch`` into the keyed table at ``table_dir`` and return the new snapshot.
 
@@ -100,7 +101,7 @@ def publish_keyed_table(
         )
     else:
         target = batch.limit(0) if base is None else base
-        merged = upsert_by_key(target, batch.select(*target.columns), keys, order_by)
+        merged = upsert_by_key(target, batch.select(*target.columns), keys, order_by, unique_keys)
     return spark.read.parquet(write_snapshot(merged, table_dir, version))
 
 

@@ -63,15 +63,11 @@ def streaming_event_counts(stream: DataFrame, table: str, checkpoint: str) -> Da
 def streaming_movie_rating_counts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Running number of ratings with text per film; equals the batch counts once drained.
 
-    Each micro-batch emits only the films it changed (update mode) and upserts them into a
-    keyed table, so the work per batch follows the batch, not the catalogue.
+    The running counts live in Spark's checkpointed state, one entry per film; the result is
+    bounded by the catalogue, so each micro-batch writes the complete counts as a new snapshot.
     """
     counts = stream.groupBy(F.col("movie_id").alias("movieId")).agg(F.count("rating").alias("rating_count"))
-
-    def apply(df: DataFrame, batch_id: int) -> None:
-        publish_keyed_table(df, table, ["movieId"], version=batch_id + 1)
-
-    drain(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    drain(counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: _write_version(df, table, i)), checkpoint)
     return read_keyed_table(stream.sparkSession, table)
 
 
@@ -91,7 +87,7 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
     keys = list(w.STATION_GROUP)
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        current = publish_keyed_table(df, f"{table}/groups", keys, version=batch_id + 1)
+        current = publish_keyed_table(df, f"{table}/groups", keys, version=batch_id + 1, unique_keys=True)
         means = current.select(
             *keys, F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("Avg_Temp_Celsius")
         )
