@@ -274,3 +274,43 @@ def test_period_table_merges_only_touched_periods(spark, tmp_path):
     merge_latest_into_partitioned_table(second, table, ["k"], "t", F.col("p"), version=2)
     got = sorted(tuple(r) for r in read_partitioned_table(spark, table).select("k", "p", "t", "v").collect())
     assert got == [(1, "a", 2, "X"), (2, "b", 1, "y"), (3, "a", 1, "z")]
+
+
+def test_conform_rounds_half_away_from_zero(spark):
+    from skyreel.plans.reports import conform_result
+
+    df = spark.createDataFrame([("a", 4.225), ("b", 2.675), ("c", -1.005)], "t string, v double")
+    got = {r["t"]: str(r["v"]) for r in conform_result(df, "v", ("t",)).collect()}
+    assert got == {"a": "4.23", "b": "2.68", "c": "-1.01"}
+
+
+def test_report_with_a_long_title_publishes_nothing(spark, tmp_path):
+    import os
+
+    from skyreel.plans.reports import ValidationError, film_ratings_report
+
+    # Made-up catalogue: one film with a title longer than the stored 100 characters.
+    films = spark.createDataFrame([(1, "x" * 101, "Drama")], "movie_id bigint, title string, genres string")
+    ratings = spark.createDataFrame([(1, 1, "4.0", 1)], "user_id bigint, movie_id bigint, rating string, rated_at bigint")
+    out = str(tmp_path / "report")
+    with pytest.raises(ValidationError, match="title longer than 100"):
+        film_ratings_report(films, ratings, out, min_ratings=1)
+    assert not os.path.exists(out) or not any(n for n in os.listdir(out) if not n.startswith("."))
+
+
+def test_report_upserts_keep_earlier_keys(spark, tmp_path):
+    from skyreel.plans.reports import film_ratings_report
+    from skyreel.sources.keyed import read_keyed_table
+
+    films = spark.createDataFrame(
+        [(1, "One (2000)", "Drama"), (2, "Two (2001)", "War")], "movie_id bigint, title string, genres string"
+    )
+    first = spark.createDataFrame([(1, 1, "4.0", 1)], "user_id bigint, movie_id bigint, rating string, rated_at bigint")
+    second = spark.createDataFrame([(1, 2, "3.0", 2)], "user_id bigint, movie_id bigint, rating string, rated_at bigint")
+    out = str(tmp_path / "report")
+    film_ratings_report(films, first, out, min_ratings=1, updated_at="2024-01-01 00:00:00")
+    film_ratings_report(films, second, out, min_ratings=1, updated_at="2024-01-02 00:00:00")
+    genres = read_keyed_table(spark, f"{out}/genres_average_rating")
+    assert sorted((r["genres"], str(r["avgRating"])) for r in genres.collect()) == [("Drama", "4.00"), ("War", "3.00")]
+    best = read_keyed_table(spark, f"{out}/ten_movies_averagerating")
+    assert sorted(r["movieId"] for r in best.collect()) == [1, 2]
