@@ -338,3 +338,37 @@ def season_average_from_groups(groups: DataFrame) -> DataFrame:
 
 def event_counts_from_groups(groups: DataFrame) -> DataFrame:
     return groups.agg(*[F.sum(n).alias(n) for n in EVENT_NAMES])
+
+
+def station_temperature_anomalies(observations: DataFrame) -> DataFrame:
+    """Per station code and month (yyyy-MM): mean Celsius of real readings, the station's mean
+    over all its real readings, and their difference (the month's anomaly).
+
+    Months are aggregated first; the station mean is taken over the monthly sums, so the
+    per-station window sees one row per month, not per day.
+    """
+    t = celsius(True)
+    monthly = (
+        observations.where(F.col("date").isNotNull() & t.isNotNull())
+        .groupBy("station", F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(t).alias("_s"))
+    )
+    per_station = Window.partitionBy("station")
+    station_mean = F.sum("_s").over(per_station) / F.sum("rows").over(per_station)
+    return monthly.select(
+        "station",
+        "month",
+        "rows",
+        (F.col("_s") / F.col("rows")).alias("month_mean"),
+        station_mean.alias("station_mean"),
+    ).withColumn("anomaly", F.col("month_mean") - F.col("station_mean"))
+
+
+def region_event_rates(observations: DataFrame, boxes=REGION_BOXES) -> DataFrame:
+    """Per region and month (yyyy-MM) of dated rows: rows and the share of rows with each event."""
+    counts = event_counts_by(
+        observations.where(F.col("date").isNotNull()),
+        region_of_coordinates("latitude", "longitude", boxes).alias("Region"),
+        F.date_format("date", "yyyy-MM").alias("month"),
+    )
+    return counts.select("Region", "month", "rows", *[(F.col(n) / F.col("rows")).alias(f"{n}_rate") for n in EVENT_NAMES])

@@ -200,3 +200,11 @@ def station_climate_clusters(spark, tables_dir):
     from skyreel.operators.models import station_climate_clusters as clusters
 
     return clusters(_obs(spark, tables_dir))
+
+
+def station_temperature_anomalies(spark, tables_dir):
+    return w.station_temperature_anomalies(_obs(spark, tables_dir))
+
+
+def region_event_rates(spark, tables_dir):
+    return w.region_event_rates(_obs(spark, tables_dir))
