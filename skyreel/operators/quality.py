@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyreel.functions.weather import MISSING_CODES
+from skyreel.operators.common import broadcast_if_small
 
 SECONDS_PER_DAY = 86400
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def observation_quality_report(observations: DataFrame) -> DataFrame:
@@ -65,24 +67,22 @@ def split_observations(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
 def duplicate_station_days(observations: DataFrame) -> DataFrame:
     """Station-days with more than one row: rows, distinct versions, first and last arrival.
 
-    Exact copies are collapsed first (one row per distinct version with its count), so the
-    second aggregation sees versions rather than raw rows.
+    Rows per station-day are counted first (two small key columns, combined map-side); only the
+    rows of repeated station-days are then grouped by their full contents to count versions,
+    so the wide shuffle carries the repeated days, not the table.
     """
     dated = observations.where(F.col("date").isNotNull())
-    versions = dated.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy("station", "date")
-        .agg(
-            F.sum("_copies").alias("rows"),
-            F.count(F.lit(1)).alias("versions"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-        .where(F.col("rows") > 1)
+    repeated = (
+        dated.groupBy("station", "date").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    )
+    candidates = dated.join(broadcast_if_small(repeated), ["station", "date"], "left_semi")
+    versions = candidates.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("station", "date").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
-
-
-MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def lag_micros():
@@ -90,6 +90,8 @@ def lag_micros():
     return F.unix_micros(F.col("received_at")) - F.unix_date(F.col("date")).cast("bigint") * MICROS_PER_DAY
 
 
+
+
 def late_arrival_report(observations: DataFrame, late_days: int = 3) -> DataFrame:
     """Per observation day: rows, rows arriving more than ``late_days`` after the day began,
     and the longest delay in whole days."""
