@@ -1,8 +1,8 @@
-"""Keyed merges: latest row per key, batch upserts and result conformance.
+"""Keyed merges: latest row per key and batch upserts.
 
-All merges are associative and commutative where the contract needs it: taking the greatest
-(order column, rest of row) per key gives the same table whatever the order or split of the
-batches, and exact repeats collapse.
+Latest-row merges are associative and commutative: taking the greatest (order column, rest of
+row) per key gives the same table whatever the order or split of the batches, and exact
+repeats collapse.
 """
 
 from __future__ import annotations
