@@ -18,11 +18,10 @@ from skyreel.operators.weather import season
 CELL_DEGREES = 1.0
 
 
-def _box_cells(boxes: DataFrame, priority: str, values: tuple[str, ...], cell: float) -> DataFrame:
-    """One row per rectangle and grid cell it touches."""
+def _box_cells(boxes: DataFrame, priority: str, cell: float) -> DataFrame:
+    """One row per rectangle and grid cell it touches: priority, bounds and cell."""
     return boxes.select(
         F.col(priority).alias("_priority"),
-        *[F.col(v).alias(f"_v_{v}") for v in values],
         F.col("lat_min").alias("_lat_min"),
         F.col("lat_max").alias("_lat_max"),
         F.col("lon_min").alias("_lon_min"),
@@ -46,9 +45,12 @@ def locate_in_boxes(
     """Attach to each row of ``points`` the ``values`` of the highest-priority box holding it.
 
     ``boxes`` has ``lat_min``, ``lat_max``, ``lon_min``, ``lon_max`` (inclusive degrees), the
-    ``priority`` column (lower wins) and the ``values`` columns. Rows outside every box, or with
-    a NULL or NaN coordinate, get NULL values. ``points`` keeps its rows and row count; pass
-    distinct points for the cheapest plan.
+    ``priority`` column (lower wins, unique) and the ``values`` columns. Rows outside every box,
+    or with a NULL or NaN coordinate, get NULL values. ``points`` keeps its rows and row count.
+
+    Distinct points meet the boxes' grid cells in an equi-join, the exact bounds are checked,
+    and the lowest priority per point is a plain hash aggregate; the values are then looked up
+    by priority.
     """
     lat, lon = F.col(latitude), F.col(longitude)
     valid = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
@@ -59,18 +61,19 @@ def locate_in_boxes(
         .withColumn("_clat", F.floor(lat / cell))
         .withColumn("_clon", F.floor(lon / cell))
     )
-    cells = broadcast_if_small(_box_cells(boxes, priority, values, cell))
+    cells = broadcast_if_small(_box_cells(boxes, priority, cell))
     inside = (
         lat.between(F.col("_lat_min"), F.col("_lat_max"))
         & lon.between(F.col("_lon_min"), F.col("_lon_max"))
     )
-    best = (
+    winners = (
         distinct_points.join(cells, ["_clat", "_clon"])
         .where(inside)
         .groupBy(latitude, longitude)
-        .agg(F.min(F.struct("_priority", *[f"_v_{v}" for v in values])).alias("_best"))
-        .select(latitude, longitude, *[F.col(f"_best._v_{v}").alias(v) for v in values])
+        .agg(F.min("_priority").alias("_priority"))
     )
+    labels = broadcast_if_small(boxes.select(F.col(priority).alias("_priority"), *values))
+    best = winners.join(labels, "_priority").drop("_priority")
     return points.join(best, [latitude, longitude], "left")
 
 

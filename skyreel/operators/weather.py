@@ -128,29 +128,28 @@ def region_season_mean(stats: DataFrame, value: str, boxes=REGION_BOXES) -> Data
 
     Each station group weighs equally, whatever its number of days.
     """
-    return (
-        with_region(stats, boxes)
-        .groupBy("Region", "Season")
-        .agg(F.avg(value).alias(value))
-        .orderBy(F.col("Region").asc_nulls_first(), F.col("Season").asc_nulls_first())
-    )
+    return with_region(stats, boxes).groupBy("Region", "Season").agg(F.avg(value).alias(value))
+
+
+def _by_region_season(df: DataFrame) -> DataFrame:
+    return df.orderBy(F.col("Region").asc_nulls_first(), F.col("Season").asc_nulls_first())
 
 
 def region_season_temperature(observations: DataFrame, mask_missing: bool = False, boxes=REGION_BOXES) -> DataFrame:
-    """Mean temperature per region and season, as the mean of station-group means."""
+    """Mean temperature per region and season, as the mean of station-group means, sorted."""
     stats = station_season_stats(observations, mask_missing)
-    return region_season_mean(stats, "Avg_Temp_Celsius", boxes)
+    return _by_region_season(region_season_mean(stats, "Avg_Temp_Celsius", boxes))
 
 
 def region_season_precipitation(observations: DataFrame, mask_missing: bool = False, boxes=REGION_BOXES) -> DataFrame:
     """Mean precipitation per region and season, as the mean of station-group means."""
     stats = station_season_stats(observations, mask_missing)
-    return region_season_mean(stats, "Avg_Precipitation", boxes)
+    return _by_region_season(region_season_mean(stats, "Avg_Precipitation", boxes))
 
 
 def region_season_temperature_pivot(observations: DataFrame, mask_missing: bool = False) -> DataFrame:
     """Region-season means laid out wide: one row per region, one column per season."""
-    long = region_season_temperature(observations, mask_missing)
+    long = region_season_mean(station_season_stats(observations, mask_missing), "Avg_Temp_Celsius")
     return (
         long.groupBy("Region")
         .pivot("Season", list(SEASONS))
