@@ -3,7 +3,7 @@ late arrivals, station coverage and agreement with the station directory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyreel.functions.weather import MISSING_CODES
@@ -187,3 +187,22 @@ def stations_sharing_names(observations: DataFrame) -> DataFrame:
         )
         .where((F.col("codes") > 1) | (F.col("positions") > 1))
     )
+
+
+def station_reporting_gaps(observations: DataFrame, min_days: int = 7) -> DataFrame:
+    """Per station code, each run of more than ``min_days`` consecutive unreported days between
+    its first and last report: first and last missing day and the run's length.
+
+    Rows are reduced to distinct reported days first, so the per-station window sorts at most
+    one row per day.
+    """
+    days = observations.where(F.col("date").isNotNull()).select("station", "date").distinct()
+    previous = F.lag("date").over(Window.partitionBy("station").orderBy("date"))
+    gaps = days.withColumn("_prev", previous).where(F.col("_prev").isNotNull())
+    missing = F.datediff("date", "_prev") - 1
+    return gaps.where(missing > min_days).select(
+        "station",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        missing.cast("bigint").alias("missing_days"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyreel.functions.geo import region_of_coordinates
@@ -67,17 +67,20 @@ def frequent_films(ratings: DataFrame, share: float = 0.01, slack: float = 0.9)
     """Films with at least ``share`` of all rating rows, with their counts.
 
     A frequent-items sketch (bounded by 1 / support counters) proposes candidates at the lower
-    support ``share * slack``, which misses no film at or above ``share``; the candidates, at
-    most about 1 / (share * slack) ids, are then counted exactly in one more pass.
+    support ``share * slack``, which misses no film at or above ``share``. One more pass counts
+    all rows and the rows of each candidate (at most about 1 / (share * slack) ids, so they are
+    a literal list) in a single aggregation.
     """
     support = share * slack
-    candidates = ratings.stat.freqItems(["movie_id"], support).first()[0]
-    spark = ratings.sparkSession
-    total = ratings.count()
-    cand = spark.createDataFrame([(int(c),) for c in candidates if c is not None], "movie_id bigint")
-    counts = ratings.join(F.broadcast(cand), "movie_id").groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.where(F.col("est_count") >= F.lit(share * total)).select(
-        F.col("movie_id").alias("movieId"), "est_count"
+    candidates = [int(c) for c in ratings.stat.freqItems(["movie_id"], support).first()[0] if c is not None]
+    candidate = F.when(F.col("movie_id").isin(candidates), F.col("movie_id")) if candidates else F.lit(None)
+    counts = ratings.groupBy(candidate.cast("bigint").alias("movieId")).agg(F.count(F.lit(1)).alias("est_count"))
+    # A handful of rows: one per candidate plus one for all other films.
+    total = F.sum("est_count").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("movieId").isNotNull() & (F.col("est_count") >= F.lit(share) * F.col("_total")))
+        .select("movieId", "est_count")
     )
 
 

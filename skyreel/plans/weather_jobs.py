@@ -208,3 +208,7 @@ def station_temperature_anomalies(spark, tables_dir):
 
 def region_event_rates(spark, tables_dir):
     return w.region_event_rates(_obs(spark, tables_dir))
+
+
+def station_reporting_gaps(spark, tables_dir):
+    return quality.station_reporting_gaps(_obs(spark, tables_dir))
