@@ -20,3 +20,17 @@ def test_job_matches_duckdb_at_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
 def test_job_matches_duckdb_on_odd_rows(spark, odd, name):
     assert_same(BATCH_JOBS[name](spark, odd), odd, sql.statement(name))
+
+
+@pytest.mark.parametrize("threshold", [50, 200])
+@pytest.mark.parametrize("name", ["best_films", "best_films_sql"])
+def test_best_films_at_lower_thresholds(spark, sf001, odd, name, threshold):
+    from skyreel.operators import films as film_ops
+
+    statement = sql.statement(name).replace(">= 5000", f">= {threshold}")
+    for tables in (sf001, odd):
+        films = spark.read.parquet(f"{tables}/films.parquet")
+        ratings = spark.read.parquet(f"{tables}/film_ratings.parquet")
+        result = getattr(film_ops, name)(films, ratings, min_ratings=threshold)
+        assert result.count() > 0
+        assert_same(result, tables, statement)
