@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from skyreel.functions.films import DECIMAL_PATTERN, VALID_RATINGS, genre_tokens, rating_value, release_year
 
+
 def _value() -> Column:
+    """The numeric value of the ``rating`` text column."""
     return rating_value("rating")
 
 

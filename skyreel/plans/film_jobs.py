@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skyreel.operators import films as f
 from skyreel.operators import sketches
-from skyreel.operators.upsert import latest_by_key
 from skyreel.plans.reports import film_ratings_report as run_film_ratings_report
 from skyreel.sources.keyed import publish_keyed_table
 from skyreel.sources.tables import FILM_RATINGS, FILMS, new_work_dir, read_table

@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyreel.functions.weather import decode_event_flags as decode_flags
 from skyreel.operators import geo, quality

@@ -34,3 +34,15 @@ def test_best_films_at_lower_thresholds(spark, sf001, odd, name, threshold):
         result = getattr(film_ops, name)(films, ratings, min_ratings=threshold)
         assert result.count() > 0
         assert_same(result, tables, statement)
+
+
+@pytest.mark.parametrize(
+    "name", ["late_arrival_report", "ratings_by_month", "late_observation_watermark_counts", "station_rolling_temperature"]
+)
+def test_time_handling_ignores_session_time_zone(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(BATCH_JOBS[name](spark, sf001), sf001, sql.statement(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
