@@ -46,10 +46,12 @@ def _prcp(mask_missing: bool) -> Column:
 
 
 def celsius(mask_missing: bool = False) -> Column:
+    """Celsius of the ``temp`` column; with ``mask_missing`` the code 9999.9 gives NULL."""
     return fahrenheit_to_celsius(_temp(mask_missing))
 
 
 def season() -> Column:
+    """Season of the ``date`` column (Unknown when the date is NULL)."""
     return season_of_month(observation_month("date"))
 
 

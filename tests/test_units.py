@@ -314,3 +314,24 @@ def test_report_upserts_keep_earlier_keys(spark, tmp_path):
     assert sorted((r["genres"], str(r["avgRating"])) for r in genres.collect()) == [("Drama", "4.00"), ("War", "3.00")]
     best = read_keyed_table(spark, f"{out}/ten_movies_averagerating")
     assert sorted(r["movieId"] for r in best.collect()) == [1, 2]
+
+
+def test_weather_report_rejects_missing_columns(weather, tmp_path):
+    from skyreel.plans.reports import weather_report
+
+    with pytest.raises(ValueError, match="prcp, frshtt"):
+        weather_report(weather.drop("prcp", "frshtt"), str(tmp_path / "report"))
+
+
+def test_weather_report_tables_agree_with_direct_queries(weather, tmp_path):
+    from skyreel.plans.reports import WEATHER_RESULTS, weather_report
+
+    out = weather_report(weather, str(tmp_path / "report"))
+    assert set(out) == set(WEATHER_RESULTS)
+    assert out["global_average_temperature"].first()[0] == pytest.approx(12.5)
+    assert tuple(out["weather_event_counts"].first()) == (2, 4, 1, 1, 2, 1)
+    direct = {(r[0], r[1]): r[2] for r in w.region_season_temperature(weather).collect()}
+    shared = {(r[0], r[1]): r[2] for r in out["region_season_temperature"].collect()}
+    assert shared.keys() == direct.keys()
+    assert all((shared[k] is None and direct[k] is None) or shared[k] == pytest.approx(direct[k]) for k in direct)
+    assert out["station_season_report"].count() == 7
