@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,17 @@ def weather_report(observations: DataFrame, output_dir: str, report_limit: int |
         "weather_event_counts": w.event_counts_from_groups(groups),
     }
     spark = observations.sparkSession
-    out = {}
-    for name, df in results.items():
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
         path = f"{output_dir.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.parquet(path)
+        return name, spark.read.schema(df.schema).parquet(path)
+
+    # The five writes are independent jobs over the shared aggregate; submitting them from
+    # separate threads lets Spark's scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        out = dict(pool.map(publish, results.items()))
     # Sorted results are read back in their written order only within a file; keep the order.
     out["temperature_by_season"] = out["temperature_by_season"].orderBy("Season")
     out["region_season_temperature"] = out["region_season_temperature"].orderBy(
