@@ -10,11 +10,12 @@ from skyreel.functions.weather import (
     decode_event_flags,
     event_flag,
     fahrenheit_to_celsius,
+    flags_from_number,
     masked,
     observation_month,
     season_of_month,
 )
-from skyreel.functions.geo import REGION_BOXES, region_of_coordinates
+from skyreel.functions.geo import REGION_BOXES, region_of_coordinates, relabel_regions
 from skyreel.functions.films import genre_tokens, rating_value, release_year, VALID_RATINGS
 
 __all__ = [
@@ -29,11 +30,13 @@ __all__ = [
     "decode_event_flags",
     "event_flag",
     "fahrenheit_to_celsius",
+    "flags_from_number",
     "genre_tokens",
     "masked",
     "observation_month",
     "rating_value",
     "region_of_coordinates",
+    "relabel_regions",
     "release_year",
     "season_of_month",
 ]

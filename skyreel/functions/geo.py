@@ -20,10 +20,24 @@ REGION_BOXES = (
 UNKNOWN_REGION = "Unknown"
 
 
-def region_of_coordinates(latitude: Column | str, longitude: Column | str, boxes=REGION_BOXES) -> Column:
-    """Name of the first box holding the point, else Unknown; NULL when either coordinate is NULL.
+def relabel_regions(labels, boxes=REGION_BOXES) -> tuple:
+    """The boxes with new names, given in box order (seven names, or eight with the name for
+    Unknown last); returns (boxes, unknown label)."""
+    labels = list(labels)
+    if len(labels) not in (len(boxes), len(boxes) + 1):
+        raise ValueError(f"expected {len(boxes)} or {len(boxes) + 1} labels, got {len(labels)}")
+    renamed = tuple((label,) + tuple(box[1:]) for label, box in zip(labels, boxes))
+    return renamed, (labels[len(boxes)] if len(labels) > len(boxes) else UNKNOWN_REGION)
 
-    NaN lies in no box, so it is Unknown. ``boxes`` can replace the labels or the boxes.
+
+def region_of_coordinates(
+    latitude: Column | str, longitude: Column | str, boxes=REGION_BOXES, unknown: str = UNKNOWN_REGION
+) -> Column:
+    """Name of the first box holding the point, else ``unknown``; NULL when either coordinate is
+    NULL.
+
+    NaN lies in no box, so it is unknown. ``boxes`` (see :func:`relabel_regions`) can replace
+    the labels or the boxes.
     """
     lat = F.col(latitude) if isinstance(latitude, str) else latitude
     lon = F.col(longitude) if isinstance(longitude, str) else longitude
@@ -32,5 +46,5 @@ def region_of_coordinates(latitude: Column | str, longitude: Column | str, boxes
         inside = lat.between(F.lit(lat_min), F.lit(lat_max)) & lon.between(F.lit(lon_min), F.lit(lon_max))
         chain = F.when(inside, F.lit(label)) if chain is None else chain.when(inside, F.lit(label))
     return F.when(lat.isNull() | lon.isNull(), F.lit(None).cast("string")).otherwise(
-        chain.otherwise(F.lit(UNKNOWN_REGION))
+        chain.otherwise(F.lit(unknown))
     )

@@ -78,6 +78,13 @@ def event_flag(flags: Column | str, position: int, pad: bool = True) -> Column:
     return F.substring(text, position, 1) == F.lit("1")
 
 
+def flags_from_number(flags: Column | str) -> Column:
+    """Flag text from a flag read as a number (10000, 10000.0 or '10000.0'): the integer digits,
+    left-padded to six characters, so flags that lost their leading zeros are restored."""
+    digits = _col(flags).cast("string").try_cast("double").cast("bigint").cast("string")
+    return F.lpad(digits, 6, "0")
+
+
 def decode_event_flags(flags: Column | str, pad: bool = True) -> Column:
     """Struct of six booleans (fog, rain, snow, hail, thunder, tornado) from the flag text."""
     return F.struct(*[event_flag(flags, i + 1, pad).alias(n) for i, n in enumerate(EVENT_NAMES)])

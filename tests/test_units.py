@@ -335,3 +335,36 @@ def test_weather_report_tables_agree_with_direct_queries(weather, tmp_path):
     assert shared.keys() == direct.keys()
     assert all((shared[k] is None and direct[k] is None) or shared[k] == pytest.approx(direct[k]) for k in direct)
     assert out["station_season_report"].count() == 7
+
+
+def test_relabelled_regions(spark):
+    from skyreel.functions import relabel_regions
+
+    boxes, unknown = relabel_regions(["NA", "AN", "EU", "AF", "SA", "OC", "AS", "??"])
+    df = spark.createDataFrame([(35.0, 20.0), (25.0, 55.0), (None, 1.0)], "lat double, lon double")
+    got = [r[0] for r in df.select(region_of_coordinates("lat", "lon", boxes, unknown)).collect()]
+    assert got == ["EU", "??", None]
+    with pytest.raises(ValueError):
+        relabel_regions(["only", "two"])
+
+
+def test_flags_from_numbers_restore_zeros(spark):
+    from skyreel.functions import flags_from_number
+
+    df = spark.createDataFrame([(10000.0,), (0.0,), (110000.0,), (None,)], "f double")
+    assert [r[0] for r in df.select(flags_from_number("f")).collect()] == ["010000", "000000", "110000", None]
+    text = spark.createDataFrame([("10000.0",), ("10000",)], "f string")
+    assert [r[0] for r in text.select(flags_from_number("f")).collect()] == ["010000", "010000"]
+
+
+def test_typed_load_can_mask_missing_codes(spark):
+    from skyreel.sources.csv import load_observations
+
+    merged = spark.createDataFrame(
+        [("00100099999", "2024-01-01", "9999.9", "99.99"), ("00100099999", "2024-01-02", " 32.0", " 0.10")],
+        "STATION string, DATE string, TEMP string, PRCP string",
+    )
+    kept = sorted((r["temp"], r["prcp"]) for r in load_observations(merged).collect())
+    assert kept == [(32.0, 0.1), (9999.9, 99.99)]
+    masked_rows = [(r["temp"], r["prcp"]) for r in load_observations(merged, mask_missing=True).orderBy("date").collect()]
+    assert masked_rows == [(None, None), (32.0, 0.1)]
