@@ -368,3 +368,14 @@ def test_typed_load_can_mask_missing_codes(spark):
     assert kept == [(32.0, 0.1), (9999.9, 99.99)]
     masked_rows = [(r["temp"], r["prcp"]) for r in load_observations(merged, mask_missing=True).orderBy("date").collect()]
     assert masked_rows == [(None, None), (32.0, 0.1)]
+
+
+def test_global_rank_is_a_dense_ordering(spark):
+    from skyreel.operators.common import global_rank
+
+    rng = random.Random(11)
+    rows = [(i, rng.randrange(50)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, score int").repartition(7)
+    got = global_rank(df, [F.col("score").desc(), F.col("id").asc()]).collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted((r["rank"], r["id"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
