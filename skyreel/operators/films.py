@@ -268,13 +268,10 @@ def rating_value_histogram(ratings: DataFrame) -> DataFrame:
         .otherwise(F.format_string("%.1f", _value()))
     )
     counts = ratings.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
-    # The total is a single row, broadcast to every partition of the bucket counts.
-    total = ratings.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select("bucket", "rows", (F.col("rows") / F.col("_total")).alias("share"))
-    )
+    # The total row count is one number (answered from Parquet metadata for a plain scan).
+    total = ratings.count()
+    share = F.col("rows") / F.lit(total) if total else F.lit(None).cast("double")
+    return counts.select("bucket", "rows", share.alias("share"))
 
 
 RATING_CHECKS = ("no_rating", "bad_rating", "out_of_range", "unknown_film")
