@@ -206,3 +206,32 @@ def station_reporting_gaps(observations: DataFrame, min_days: int = 7) -> DataFr
         F.date_sub("date", 1).alias("gap_end"),
         missing.cast("bigint").alias("missing_days"),
     )
+
+
+HISTORY_FIELDS = ("latitude", "longitude", "name", "temp", "prcp", "frshtt")
+
+
+def station_day_history(observations: DataFrame, fields=HISTORY_FIELDS) -> DataFrame:
+    """Every distinct version of each reported station-day in arrival order, with the fields
+    that differ from the previous version.
+
+    Exact copies are collapsed first; the per-(station, day) window then orders the few versions
+    of a day. ``changed`` lists the fields whose value differs from the previous version (NULL
+    and a value differ; two NULLs do not); it is empty for the first version.
+    """
+    dated = observations.where(F.col("date").isNotNull())
+    versions = dated.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("copies"))
+    order = ["received_at"] + [c for c in dated.columns if c not in ("station", "date", "received_at")]
+    w = Window.partitionBy("station", "date").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    previous = {f: F.lag(f).over(w) for f in fields}
+    first = F.row_number().over(w) == 1
+    changes = [F.when(~first & ~F.col(f).eqNullSafe(previous[f]), F.lit(f)) for f in fields]
+    return versions.select(
+        "station",
+        "date",
+        F.row_number().over(w).cast("int").alias("version"),
+        "received_at",
+        "copies",
+        *fields,
+        F.concat_ws(",", *changes).alias("changed"),
+    )

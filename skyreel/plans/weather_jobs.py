@@ -211,3 +211,7 @@ def region_event_rates(spark, tables_dir):
 
 def station_reporting_gaps(spark, tables_dir):
     return quality.station_reporting_gaps(_obs(spark, tables_dir))
+
+
+def station_day_history(spark, tables_dir):
+    return quality.station_day_history(_obs(spark, tables_dir))
