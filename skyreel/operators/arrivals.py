@@ -12,30 +12,34 @@ from skyreel.sources.keyed import merge_latest_into_partitioned_table, read_part
 STATION_DAY_KEY = ("station", "date")
 
 
-def day_closing_times(observations: DataFrame, delay_days: int = 3) -> DataFrame:
-    """Per observation day ``d``: ``closes_at``, the first arrival of any day after ``d + delay``.
+def first_arrivals(observations: DataFrame) -> DataFrame:
+    """Per observation day: the earliest arrival of any row dated that day."""
+    return (
+        observations.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.min("received_at").alias("first_seen"))
+    )
+
+
+def closing_times(first_seen: DataFrame, delay_days: int = 3) -> DataFrame:
+    """Per day ``d``: ``closes_at``, the first arrival of any day after ``d + delay_days``.
 
     Once a row of a day more than ``delay_days`` later has arrived, the watermark has passed
-    ``d`` and later rows of ``d`` are late. The table has one row per distinct day, so its
+    ``d`` and later rows of ``d`` are late. The input has one row per distinct day, so the
     window runs over days, not observations.
     """
-    first_seen = (
-        observations.where(F.col("date").isNotNull())
-        .groupBy("date")
-        .agg(F.min("received_at").alias("_first_seen"))
-    )
     later = Window.orderBy(F.unix_date("date")).rangeBetween(delay_days + 1, Window.unboundedFollowing)
-    return first_seen.select("date", F.min("_first_seen").over(later).alias("closes_at"))
+    return first_seen.select("date", F.min("first_seen").over(later).alias("closes_at"))
 
 
-def on_time_observations(observations: DataFrame, delay_days: int = 3) -> DataFrame:
-    """Dated rows that arrived before their day closed; late rows are dropped, never reopened.
+def day_closing_times(observations: DataFrame, delay_days: int = 3) -> DataFrame:
+    """:func:`closing_times` of the observations' own first arrivals."""
+    return closing_times(first_arrivals(observations), delay_days)
 
-    A row is late when, among rows that arrived strictly earlier, one is dated more than
-    ``delay_days`` after it. The per-day closing table is bounded by the number of distinct
-    days, so it is broadcast.
-    """
-    closes = day_closing_times(observations, delay_days)
+
+def drop_late(observations: DataFrame, closes: DataFrame) -> DataFrame:
+    """Dated rows that arrived no later than their day's closing time (bounded per-day table,
+    broadcast)."""
     dated = observations.where(F.col("date").isNotNull())
     joined = dated.join(F.broadcast(closes), "date", "left")
     return joined.where(F.col("closes_at").isNull() | (F.col("received_at") <= F.col("closes_at"))).drop(
@@ -43,15 +47,28 @@ def on_time_observations(observations: DataFrame, delay_days: int = 3) -> DataFr
     )
 
 
-def late_observation_watermark_counts(observations: DataFrame, delay_days: int = 3) -> DataFrame:
-    """Per day: on-time rows and on-time rows with each weather event."""
-    on_time = on_time_observations(observations, delay_days)
+def daily_event_counts(on_time: DataFrame) -> DataFrame:
+    """Per day: rows and rows with each weather event."""
     return on_time.groupBy("date").agg(
         F.count(F.lit(1)).alias("observations"),
         *[F.sum(F.when(event_flag("frshtt", i + 1), 1).otherwise(0)).alias(n) for i, n in enumerate(EVENT_NAMES)],
     )
 
 
+def on_time_observations(observations: DataFrame, delay_days: int = 3) -> DataFrame:
+    """Dated rows that arrived before their day closed; late rows are dropped, never reopened.
+
+    A row is late when, among rows that arrived strictly earlier, one is dated more than
+    ``delay_days`` after it.
+    """
+    return drop_late(observations, day_closing_times(observations, delay_days))
+
+
+def late_observation_watermark_counts(observations: DataFrame, delay_days: int = 3) -> DataFrame:
+    """Per day: on-time rows and on-time rows with each weather event."""
+    return daily_event_counts(on_time_observations(observations, delay_days))
+
+
 def arrival_period(received_at: str = "received_at", unit: str = "quarter"):
     """First day (UTC) of the month or quarter a row arrived in."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(received_at)) / 86400).cast("int"))

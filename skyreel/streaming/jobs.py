@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyreel.functions.weather import EVENT_NAMES, event_flag, fahrenheit_to_celsius
+from skyreel.operators import arrivals
 from skyreel.operators import weather as w
 from skyreel.sources.keyed import (
     merge_latest_into_partitioned_table,
@@ -143,10 +144,40 @@ def incremental_station_season_stats(stream: DataFrame, table: str, checkpoint:
     return w.stats_from_groups(stored)
 
 
+def streaming_watermark_counts(stream: DataFrame, table: str, checkpoint: str, delay_days: int = 3) -> DataFrame:
+    """Daily event counts over the arrival stream, dropping rows that arrive after their day
+    closed (a row of a day more than ``delay_days`` later arrived strictly earlier).
+
+    The state is each day's first arrival (one row per day, ``<table>/first_seen``); every
+    micro-batch folds its own first arrivals in, classifies its rows against the closing times
+    known so far and adds its on-time counts to ``<table>/counts``. Rows of later batches
+    arrive later, so they can never close a day for an earlier row. Both tables are written per
+    batch id, so a replayed batch rebuilds the same versions.
+    """
+    sums = ["observations", *EVENT_NAMES]
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        seen = read_keyed_table(spark, f"{table}/first_seen", max_version=batch_id)
+        first = arrivals.first_arrivals(df)
+        if seen is not None:
+            first = seen.unionByName(first).groupBy("date").agg(F.min("first_seen").alias("first_seen"))
+        first = spark.read.parquet(write_snapshot(first, f"{table}/first_seen", batch_id + 1))
+        counts = arrivals.daily_event_counts(arrivals.drop_late(df, arrivals.closing_times(first, delay_days)))
+        earlier = read_keyed_table(spark, f"{table}/counts", max_version=batch_id)
+        if earlier is not None:
+            counts = earlier.unionByName(counts).groupBy("date").agg(*[F.sum(c).alias(c) for c in sums])
+        write_snapshot(counts, f"{table}/counts", batch_id + 1)
+
+    drain(stream.writeStream.foreachBatch(apply), checkpoint)
+    return read_keyed_table(stream.sparkSession, f"{table}/counts")
+
+
 STREAM_JOBS: dict[str, Callable[[DataFrame, str, str], DataFrame]] = {
     "streaming_event_counts": streaming_event_counts,
     "streaming_movie_rating_counts": streaming_movie_rating_counts,
     "streaming_region_season_temperature": streaming_region_season_temperature,
     "streaming_observation_ingest": streaming_observation_ingest,
     "incremental_station_season_stats": incremental_station_season_stats,
+    "late_observation_watermark_counts": streaming_watermark_counts,
 }
