@@ -86,12 +86,17 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     spark = observations.sparkSession
     observations.where(F.col("date").isNull()).write.parquet(f"{output_dir}/quarantine")
     dated = observations.where(F.col("date").isNotNull()).withColumn("_batch", arrival_period(unit=period))
-    # One entry per period of arrival: a short list of batch labels, not data.
-    batches = sorted(r[0] for r in dated.select("_batch").distinct().collect())
+    # The (arrival period, month of date) pairs: a short list of labels, not data.
+    pairs = dated.select("_batch", date_month().alias("_month")).distinct().collect()
+    months: dict = {}
+    for batch, month in pairs:
+        months.setdefault(batch, []).append(month)
     table = f"{output_dir}/station_day"
-    for number, batch in enumerate(batches, start=1):
+    for number, batch in enumerate(sorted(months), start=1):
         rows = dated.where(F.col("_batch") == batch).drop("_batch")
-        merge_latest_into_partitioned_table(rows, table, STATION_DAY_KEY, "received_at", date_month(), version=number)
+        merge_latest_into_partitioned_table(
+            rows, table, STATION_DAY_KEY, "received_at", date_month(), version=number, touched=months[batch]
+        )
     current = read_partitioned_table(spark, table)
     return observations.limit(0) if current is None else current.select(*observations.columns)
 

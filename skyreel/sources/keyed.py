@@ -144,6 +144,7 @@ def merge_latest_into_partitioned_table(
     order_by: str,
     period: Column,
     version: int,
+    touched: list | None = None,
 ) -> None:
     """Merge ``batch`` into the period table at ``table_dir``, keeping per key the row with the
     greatest ``order_by``.
@@ -151,10 +152,12 @@ def merge_latest_into_partitioned_table(
     Only the periods the batch touches (a short list, such as the months a day's arrivals
     belong to) are read, merged and written as ``version``; other periods are untouched.
     Merging the same batch again changes nothing, so replays after a failure are safe.
+    ``touched`` may name the batch's periods when the caller already knows them.
     """
     spark = batch.sparkSession
     keyed = batch.withColumn(PERIOD, period)
-    touched = [r[0] for r in keyed.select(PERIOD).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in keyed.select(PERIOD).distinct().collect()]
     if not touched:
         return
     heads = _period_heads(spark, table_dir)
