@@ -46,25 +46,36 @@ def _all_versions(spark: SparkSession, table_dir: str, max_version: int | None =
     return df if max_version is None else df.where(F.col(VERSION) <= max_version)
 
 
-def _newest(df: DataFrame) -> DataFrame | None:
-    """Rows of the newest attempt of the newest version (one driver-side lookup of two labels)."""
-    head = df.select(VERSION, ATTEMPT).distinct().orderBy(F.col(VERSION).desc(), F.col(ATTEMPT).desc()).first()
-    if head is None:
-        return None
-    return df.where((F.col(VERSION) == head[0]) & (F.col(ATTEMPT) == head[1])).drop(VERSION, ATTEMPT)
+_SNAPSHOT_FILE = re.compile(rf"^(.*/{VERSION}=(\d+)/{ATTEMPT}=([^/]+))/[^/]+$")
+
+
+def _snapshot_folders(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
+    """(version, attempt, folder) of every snapshot, from the table's file listing (no job)."""
+    allv = _all_versions(spark, table_dir)
+    if allv is None:
+        return []
+    found = set()
+    for file in allv.inputFiles():
+        m = _SNAPSHOT_FILE.match(file)
+        if m:
+            found.add((int(m.group(2)), m.group(3), m.group(1)))
+    return sorted(found)
 
 
 def read_keyed_table(spark: SparkSession, table_dir: str, max_version: int | None = None) -> DataFrame | None:
-    """The current snapshot of a keyed table (optionally as of ``max_version``), or None."""
-    allv = _all_versions(spark, table_dir, max_version)
-    return None if allv is None else _newest(allv)
+    """The current snapshot of a keyed table (optionally as of ``max_version``), or None.
+
+    The newest attempt of the newest version is found from the file listing and read directly.
+    """
+    folders = [f for f in _snapshot_folders(spark, table_dir) if max_version is None or f[0] <= max_version]
+    if not folders:
+        return None
+    return spark.read.parquet(folders[-1][2])
 
 
 def _latest_version(spark: SparkSession, table_dir: str) -> int:
-    allv = _all_versions(spark, table_dir)
-    if allv is None:
-        return 0
-    return allv.agg(F.max(VERSION)).first()[0] or 0
+    folders = _snapshot_folders(spark, table_dir)
+    return folders[-1][0] if folders else 0
 
 
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
