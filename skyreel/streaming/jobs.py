@@ -14,7 +14,6 @@ from skyreel.operators import arrivals
 from skyreel.operators import weather as w
 from skyreel.sources.keyed import (
     merge_latest_into_partitioned_table,
-    publish_keyed_table,
     read_keyed_table,
     read_partitioned_table,
     write_snapshot,
@@ -76,8 +75,10 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
     """Region-season mean of station-group means, kept current over the observation stream.
 
     Spark's state holds the running sum and count per station group and season; each batch
-    upserts the groups it changed into ``<table>/groups`` and recomputes the region means from
-    that table into ``<table>/regions``. A late row changes its group and so its region.
+    emits the groups it changed (update mode) and merges them into ``<table>/groups``, a table
+    partitioned by season in which a group's newest totals win, so a batch rewrites only the
+    seasons it touched. The region means are then recomputed from the groups into
+    ``<table>/regions``. A late row changes its group and so its region.
     """
     groups = stream.groupBy(
         F.col("name").alias("NAME"),
@@ -88,7 +89,12 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
     keys = list(w.STATION_GROUP)
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        current = publish_keyed_table(df, f"{table}/groups", keys, version=batch_id + 1, unique_keys=True)
+        spark = df.sparkSession
+        merge_latest_into_partitioned_table(
+            df.withColumn("_batch", F.lit(batch_id)), f"{table}/groups", keys, "_batch", F.col("Season"),
+            version=batch_id + 1,
+        )
+        current = read_partitioned_table(spark, f"{table}/groups")
         means = current.select(
             *keys, F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("Avg_Temp_Celsius")
         )
