@@ -119,8 +119,9 @@ def publish_keyed_table(
 _PERIOD_DIR = re.compile(rf"^(.*/{VERSION}=(\d+)/{ATTEMPT}=([^/]+)/{PERIOD}=[^/]+)/[^/]+$")
 
 
-def _period_heads(spark: SparkSession, table_dir: str) -> dict[str, str]:
-    """Newest folder of each period of a period table, from its file listing (no data read)."""
+def _period_heads(spark: SparkSession, table_dir: str, before_version: int | None = None) -> dict[str, str]:
+    """Newest folder of each period of a period table (optionally among versions older than
+    ``before_version``), from its file listing (no data read)."""
     allv = _all_versions(spark, table_dir)
     if allv is None:
         return {}
@@ -130,6 +131,8 @@ def _period_heads(spark: SparkSession, table_dir: str) -> dict[str, str]:
         if not m:
             continue
         folder, ver, att = m.group(1), int(m.group(2)), m.group(3)
+        if before_version is not None and ver >= before_version:
+            continue
         period = folder.rsplit(f"{PERIOD}=", 1)[1]
         if period not in newest or (ver, att) > newest[period][:2]:
             newest[period] = (ver, att, folder)
@@ -148,21 +151,21 @@ def read_partitioned_table(spark: SparkSession, table_dir: str) -> DataFrame | N
     return _read_folders(spark, table_dir, sorted(heads.values())).drop(PERIOD)
 
 
-def merge_latest_into_partitioned_table(
+def merge_into_partitioned_table(
     batch: DataFrame,
     table_dir: str,
-    keys: Sequence[str],
-    order_by: str,
     period: Column,
     version: int,
+    combine: Callable[[DataFrame], DataFrame],
     touched: list | None = None,
 ) -> None:
-    """Merge ``batch`` into the period table at ``table_dir``, keeping per key the row with the
-    greatest ``order_by``.
+    """Merge ``batch`` into the period table at ``table_dir``.
 
     Only the periods the batch touches (a short list, such as the months a day's arrivals
-    belong to) are read, merged and written as ``version``; other periods are untouched.
-    Merging the same batch again changes nothing, so replays after a failure are safe.
+    belong to) are read from the versions older than ``version``, combined with the batch by
+    ``combine`` (applied to the union of stored and new rows, which carry the ``period``
+    column) and written as ``version``; other periods are untouched. Because the base is always
+    older than the version written, replaying a batch rebuilds the same version.
     ``touched`` may name the batch's periods when the caller already knows them.
     """
     spark = batch.sparkSession
@@ -171,13 +174,46 @@ def merge_latest_into_partitioned_table(
         touched = [r[0] for r in keyed.select(PERIOD).distinct().collect()]
     if not touched:
         return
-    heads = _period_heads(spark, table_dir)
+    heads = _period_heads(spark, table_dir, before_version=version)
     folders = sorted(heads[p] for p in touched if p in heads)
     if folders:
         current = _read_folders(spark, table_dir, folders)
         keyed = current.unionByName(keyed.select(*current.columns))
-    merged = latest_by_key(keyed, list(keys) + [PERIOD], order_by)
-    merged.write.mode("errorifexists").partitionBy(PERIOD).parquet(version_path(table_dir, version))
+    combine(keyed).write.mode("errorifexists").partitionBy(PERIOD).parquet(version_path(table_dir, version))
+
+
+def merge_latest_into_partitioned_table(
+    batch: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    order_by: str,
+    period: Column,
+    version: int,
+    touched: list | None = None,
+) -> None:
+    """Merge ``batch`` into a period table keeping, per key, the row with the greatest
+    ``order_by``; merging the same batch again changes nothing."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, list(keys) + [PERIOD], order_by)
+
+    merge_into_partitioned_table(batch, table_dir, period, version, latest, touched)
+
+
+def add_into_partitioned_table(
+    batch: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    period: Column,
+    version: int,
+) -> None:
+    """Add ``batch``'s ``sums`` per key to the stored sums of a period table."""
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, PERIOD).agg(*[F.sum(c).alias(c) for c in sums])
+
+    merge_into_partitioned_table(batch, table_dir, period, version, add)
 
 
 def publish_jdbc(

@@ -13,6 +13,7 @@ from skyreel.functions.weather import EVENT_NAMES, event_flag, fahrenheit_to_cel
 from skyreel.operators import arrivals
 from skyreel.operators import weather as w
 from skyreel.sources.keyed import (
+    add_into_partitioned_table,
     merge_latest_into_partitioned_table,
     read_keyed_table,
     read_partitioned_table,
@@ -130,23 +131,19 @@ def streaming_observation_ingest(stream: DataFrame, table: str, checkpoint: str)
 def incremental_station_season_stats(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Station-season means maintained from running sums, never rereading earlier input.
 
-    Each micro-batch reduces its rows to sums and counts per station group and season, adds
-    them to the stored running sums (``<table>/sums``, one version per batch) and stops. The
-    means are derived from the latest sums.
+    Each micro-batch reduces its rows to sums and counts per station group and season and adds
+    them to the stored running sums (``<table>/sums``, partitioned by season, so a batch rewrites
+    only the seasons it touched). The means are derived from the latest sums.
     """
     keys = list(w.STATION_GROUP)
     sums = ["temp_sum", "temp_n", "prcp_sum", "prcp_n"]
 
     def apply(df: DataFrame, batch_id: int) -> None:
         part = w.station_season_groups(w.enrich_observations(df)).select(*keys, *sums)
-        earlier = read_keyed_table(df.sparkSession, f"{table}/sums", max_version=batch_id)
-        if earlier is not None:
-            part = part.unionByName(earlier)
-        merged = part.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-        _write_version(merged, f"{table}/sums", batch_id)
+        add_into_partitioned_table(part, f"{table}/sums", keys, sums, F.col("Season"), version=batch_id + 1)
 
     drain(stream.writeStream.foreachBatch(apply), checkpoint)
-    stored = read_keyed_table(stream.sparkSession, f"{table}/sums")
+    stored = read_partitioned_table(stream.sparkSession, f"{table}/sums")
     return w.stats_from_groups(stored)
 
 

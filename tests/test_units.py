@@ -379,3 +379,16 @@ def test_global_rank_is_a_dense_ordering(spark):
     got = global_rank(df, [F.col("score").desc(), F.col("id").asc()]).collect()
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert sorted((r["rank"], r["id"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+def test_additive_period_table_replay_adds_once(spark, tmp_path):
+    from skyreel.sources.keyed import add_into_partitioned_table, read_partitioned_table
+
+    table = str(tmp_path / "sums")
+    first = spark.createDataFrame([("a", "s1", 1.0), ("b", "s2", 2.0)], "k string, p string, x double")
+    second = spark.createDataFrame([("a", "s1", 10.0), ("c", "s1", 5.0)], "k string, p string, x double")
+    add_into_partitioned_table(first, table, ["k", "p"], ["x"], F.col("p"), version=1)
+    add_into_partitioned_table(second, table, ["k", "p"], ["x"], F.col("p"), version=2)
+    add_into_partitioned_table(second, table, ["k", "p"], ["x"], F.col("p"), version=2)
+    got = sorted(tuple(r) for r in read_partitioned_table(spark, table).select("k", "p", "x").collect())
+    assert got == [("a", "s1", 11.0), ("b", "s2", 2.0), ("c", "s1", 5.0)]
