@@ -183,10 +183,12 @@ def event_counts_by(observations: DataFrame, *keys: Column) -> DataFrame:
 
 
 def event_counts_by_region(observations: DataFrame, boxes=REGION_BOXES) -> DataFrame:
+    """Rows and event counts per continental region of each row's reported position."""
     return event_counts_by(observations, region_of_coordinates("latitude", "longitude", boxes).alias("Region"))
 
 
 def event_counts_by_season(observations: DataFrame) -> DataFrame:
+    """Rows and event counts per season."""
     return event_counts_by(observations, season().alias("Season"))
 
 
@@ -326,10 +328,12 @@ def stats_from_groups(groups: DataFrame) -> DataFrame:
 
 
 def global_average_from_groups(groups: DataFrame) -> DataFrame:
+    """:func:`global_average_temperature` from :func:`station_season_groups`."""
     return groups.agg(_ratio(F.sum("temp_sum"), F.sum("temp_n")).alias("Global_Avg_Temp_Celsius"))
 
 
 def season_average_from_groups(groups: DataFrame) -> DataFrame:
+    """:func:`temperature_by_season` from :func:`station_season_groups`."""
     return (
         groups.groupBy("Season")
         .agg(_ratio(F.sum("temp_sum"), F.sum("temp_n")).alias("Average_Temp_Celsius"))
@@ -338,6 +342,7 @@ def season_average_from_groups(groups: DataFrame) -> DataFrame:
 
 
 def event_counts_from_groups(groups: DataFrame) -> DataFrame:
+    """:func:`weather_event_counts` from :func:`station_season_groups`."""
     return groups.agg(*[F.sum(n).alias(n) for n in EVENT_NAMES])
 
 

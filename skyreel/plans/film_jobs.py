@@ -22,66 +22,82 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(spark, tables_dir):
+    """Ratings with text and mean rating value per film."""
     return f.movie_rating_stats(_ratings(spark, tables_dir))
 
 
 def movie_rating_counts(spark, tables_dir):
+    """Ratings with text per film."""
     return f.movie_rating_counts(_ratings(spark, tables_dir))
 
 
 def explode_genres(spark, tables_dir):
+    """One row per film and genre token, with its position."""
     return f.explode_genres(_films(spark, tables_dir))
 
 
 def genre_average_rating(spark, tables_dir):
+    """Mean rating per genre, each rating counted once per genre of its film."""
     return f.genre_average_rating(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def genre_average_rating_sql(spark, tables_dir):
+    """SQL form of the mean rating per genre."""
     return f.genre_average_rating_sql(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def best_films(spark, tables_dir):
+    """Top ten films by mean rating among films with at least 5000 ratings."""
     return f.best_films(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def best_films_sql(spark, tables_dir):
+    """SQL form of the best films; the threshold counts all rating rows."""
     return f.best_films_sql(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def most_rated_films(spark, tables_dir):
+    """Top ten films by ratings with text."""
     return f.most_rated_films(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def most_rated_films_sql(spark, tables_dir):
+    """SQL form of the most-rated films, counting all rating rows."""
     return f.most_rated_films_sql(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def user_rating_stats(spark, tables_dir):
+    """Per user: rows, rows with a value, mean value, distinct films, active period."""
     return f.user_rating_stats(_ratings(spark, tables_dir))
 
 
 def top_raters(spark, tables_dir):
+    """The ten users with the most rating rows."""
     return f.top_raters(_ratings(spark, tables_dir))
 
 
 def genre_rating_counts(spark, tables_dir):
+    """Per genre: ratings with text, distinct raters and distinct films."""
     return f.genre_rating_counts(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def best_films_by_genre(spark, tables_dir):
+    """Per genre, the three best-rated films with at least 50 rating values."""
     return f.best_films_by_genre(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def films_by_release_year(spark, tables_dir):
+    """Films, rating values and mean rating per release year from the title."""
     return f.films_by_release_year(_films(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def ratings_by_month(spark, tables_dir):
+    """Rows, rows with a value and mean rating per month of rating time."""
     return f.ratings_by_month(_ratings(spark, tables_dir))
 
 
 def rating_value_histogram(spark, tables_dir):
+    """Rows and share per rating value, with 'null' and 'invalid' buckets."""
     return f.rating_value_histogram(_ratings(spark, tables_dir))
 
 
@@ -102,14 +118,17 @@ def latest_user_ratings(spark, tables_dir):
 
 
 def approx_distinct_raters_per_film(spark, tables_dir):
+    """Estimated distinct raters per film, exact for films with few raters."""
     return sketches.distinct_raters_per_film(_ratings(spark, tables_dir))
 
 
 def approx_frequent_films(spark, tables_dir):
+    """Films with at least one percent of all rating rows, with their counts."""
     return sketches.frequent_films(_ratings(spark, tables_dir))
 
 
 def film_ratings_report(spark, tables_dir):
+    """Best films, genre means and most-rated films, conformed and published."""
     out = new_work_dir(spark, "film-report")
     return run_film_ratings_report(_films(spark, tables_dir), _ratings(spark, tables_dir), out)
 

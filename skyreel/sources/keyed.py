@@ -35,6 +35,7 @@ def new_attempt() -> str:
 
 
 def version_path(table_dir: str, version: int) -> str:
+    """A fresh attempt folder of ``version`` under ``table_dir``."""
     return f"{table_dir.rstrip('/')}/{VERSION}={version}/{ATTEMPT}={new_attempt()}"
 
 
