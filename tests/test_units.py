@@ -392,3 +392,9 @@ def test_additive_period_table_replay_adds_once(spark, tmp_path):
     add_into_partitioned_table(second, table, ["k", "p"], ["x"], F.col("p"), version=2)
     got = sorted(tuple(r) for r in read_partitioned_table(spark, table).select("k", "p", "x").collect())
     assert got == [("a", "s1", 11.0), ("b", "s2", 2.0), ("c", "s1", 5.0)]
+
+
+def test_empty_input_gives_one_null_mean(weather):
+    rows = w.global_average_temperature(weather.limit(0)).collect()
+    assert len(rows) == 1 and rows[0][0] is None
+    assert w.temperature_by_season(weather.limit(0)).count() == 0
