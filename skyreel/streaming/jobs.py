@@ -34,9 +34,22 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     )
 
 
-def drain(writer, checkpoint: str) -> None:
-    """Process everything available now, in bounded micro-batches, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def drain(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, in bounded micro-batches, then stop.
+
+    The query's state store gets ``state_partitions`` partitions (default: the cluster's
+    default parallelism) rather than the session's shuffle setting. A streaming query runs on a
+    copy of the session taken when it starts, so the setting is applied for the start only and
+    the caller's session is left as it was; on a restart the checkpoint keeps the original count.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -57,7 +70,8 @@ def streaming_event_counts(stream: DataFrame, table: str, checkpoint: str) -> Da
     complete one-row result as a new table version.
     """
     counts = stream.agg(*_event_sums())
-    drain(counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: _write_version(df, table, i)), checkpoint)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: _write_version(df, table, i))
+    drain(stream.sparkSession, writer, checkpoint)
     return read_keyed_table(stream.sparkSession, table)
 
 
@@ -68,7 +82,8 @@ def streaming_movie_rating_counts(stream: DataFrame, table: str, checkpoint: str
     bounded by the catalogue, so each micro-batch writes the complete counts as a new snapshot.
     """
     counts = stream.groupBy(F.col("movie_id").alias("movieId")).agg(F.count("rating").alias("rating_count"))
-    drain(counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: _write_version(df, table, i)), checkpoint)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: _write_version(df, table, i))
+    drain(stream.sparkSession, writer, checkpoint)
     return read_keyed_table(stream.sparkSession, table)
 
 
@@ -101,7 +116,7 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
         )
         _write_version(w.region_season_mean(means, "Avg_Temp_Celsius"), f"{table}/regions", batch_id)
 
-    drain(groups.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    drain(stream.sparkSession, groups.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     result = read_keyed_table(stream.sparkSession, f"{table}/regions")
     return result.orderBy(F.col("Region").asc_nulls_first(), F.col("Season").asc_nulls_first())
 
@@ -123,7 +138,7 @@ def streaming_observation_ingest(stream: DataFrame, table: str, checkpoint: str)
             version=batch_id + 1,
         )
 
-    drain(stream.writeStream.foreachBatch(apply), checkpoint)
+    drain(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint)
     result = read_partitioned_table(stream.sparkSession, f"{table}/station_day")
     return result.select(*stream.columns)
 
@@ -142,7 +157,7 @@ def incremental_station_season_stats(stream: DataFrame, table: str, checkpoint:
         part = w.station_season_groups(w.enrich_observations(df)).select(*keys, *sums)
         add_into_partitioned_table(part, f"{table}/sums", keys, sums, F.col("Season"), version=batch_id + 1)
 
-    drain(stream.writeStream.foreachBatch(apply), checkpoint)
+    drain(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint)
     stored = read_partitioned_table(stream.sparkSession, f"{table}/sums")
     return w.stats_from_groups(stored)
 
@@ -172,7 +187,7 @@ def streaming_watermark_counts(stream: DataFrame, table: str, checkpoint: str, d
             counts = earlier.unionByName(counts).groupBy("date").agg(*[F.sum(c).alias(c) for c in sums])
         write_snapshot(counts, f"{table}/counts", batch_id + 1)
 
-    drain(stream.writeStream.foreachBatch(apply), checkpoint)
+    drain(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint)
     return read_keyed_table(stream.sparkSession, f"{table}/counts")
 
 

@@ -81,3 +81,15 @@ def test_watermark_stream_matches_batch(spark, drops, tmp_path):
     got = run_twice(spark, "late_observation_watermark_counts", root, folders, tmp_path)
     assert rows_of(got) == rows_of(arrivals.late_observation_watermark_counts(df))
     assert got.agg(F.sum("observations")).first()[0] < df.where("date IS NOT NULL").count()
+
+
+def test_stream_leaves_the_session_setting_alone(spark, drops, tmp_path):
+    df, root, folders = drops
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = run_twice(spark, "streaming_event_counts", root, folders, tmp_path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+        assert rows_of(got) == rows_of(w.weather_event_counts(df))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
