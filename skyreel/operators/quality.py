@@ -28,7 +28,9 @@ def observation_quality_report(observations: DataFrame) -> DataFrame:
     wide = observations.agg(*aggs)
     rows = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_m{i}").alias("missing_codes"))
+            F.struct(
+                F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_m{i}").alias("missing_codes")
+            )
             for i, c in enumerate(cols)
         ]
     )

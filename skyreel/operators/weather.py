@@ -377,4 +377,5 @@ def region_event_rates(observations: DataFrame, boxes=REGION_BOXES) -> DataFrame
         region_of_coordinates("latitude", "longitude", boxes).alias("Region"),
         F.date_format("date", "yyyy-MM").alias("month"),
     )
-    return counts.select("Region", "month", "rows", *[(F.col(n) / F.col("rows")).alias(f"{n}_rate") for n in EVENT_NAMES])
+    rates = [(F.col(n) / F.col("rows")).alias(f"{n}_rate") for n in EVENT_NAMES]
+    return counts.select("Region", "month", "rows", *rates)

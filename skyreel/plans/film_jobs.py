@@ -142,7 +142,8 @@ def publish_results_to_database(spark, tables_dir):
     from skyreel.plans.reports import conform_result
 
     table = new_work_dir(spark, "ten-movies-averagerating")
-    best = conform_result(f.best_films_sql(_films(spark, tables_dir), _ratings(spark, tables_dir)), "avgRating", ("title",))
+    ranked = f.best_films_sql(_films(spark, tables_dir), _ratings(spark, tables_dir))
+    best = conform_result(ranked, "avgRating", ("title",))
     best = best.withColumn(
         "avgRating",
         F.when(F.col("_problem").isNull(), F.col("avgRating")).otherwise(

@@ -24,7 +24,9 @@ from skyreel.sources.keyed import (
 FILES_PER_BATCH = 64
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def file_stream(
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Parquet files arriving in ``folder`` (oldest first) as a stream of micro-batches."""
     return (
         spark.readStream.schema(schema)
