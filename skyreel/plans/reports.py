@@ -81,6 +81,17 @@ def conform_result(df: DataFrame, value: str, text_cols: tuple[str, ...] = ()) -
     ).withColumn("_problem", F.when(F.col("_problem") != "", F.col("_problem")))
 
 
+def ratings_report(films: DataFrame, ratings: DataFrame, min_ratings: int = 5000, k: int = 10) -> dict[str, DataFrame]:
+    """The three film results in SQL form, conformed to their stored types, without publishing:
+    ``best`` (movieId, title, avgRating), ``genre`` (genres, avgRating) and ``most`` (movieId,
+    title, ratingCnt), each with ``_problem`` naming any broken type (NULL when conforming)."""
+    return {
+        "best": conform_result(film_ops.best_films_sql(films, ratings, min_ratings, k), "avgRating", ("title",)),
+        "genre": conform_result(film_ops.genre_average_rating_sql(films, ratings), "avgRating", ("genres",)),
+        "most": conform_result(film_ops.most_rated_films_sql(films, ratings, k), "ratingCnt", ("title",)),
+    }
+
+
 class ValidationError(ValueError):
     """Raised when results break their stored types; nothing has been published."""
 
@@ -100,9 +111,8 @@ def film_ratings_report(
     table is written, and the error lists them. Keys from earlier runs stay. Returns the three
     results stacked: result, movieId, title, genre, value.
     """
-    best = conform_result(film_ops.best_films_sql(films, ratings, min_ratings, k), "avgRating", ("title",))
-    genre = conform_result(film_ops.genre_average_rating_sql(films, ratings), "avgRating", ("genres",))
-    most = conform_result(film_ops.most_rated_films_sql(films, ratings, k), "ratingCnt", ("title",))
+    results = ratings_report(films, ratings, min_ratings, k)
+    best, genre, most = results["best"], results["genre"], results["most"]
     stacked = (
         best.select(F.lit("best").alias("result"), "movieId", "title", F.lit(None).cast("string").alias("genre"),
                     F.col("avgRating").alias("value"), "_problem")

@@ -398,3 +398,14 @@ def test_empty_input_gives_one_null_mean(weather):
     rows = w.global_average_temperature(weather.limit(0)).collect()
     assert len(rows) == 1 and rows[0][0] is None
     assert w.temperature_by_season(weather.limit(0)).count() == 0
+
+
+def test_ratings_report_conforms_without_publishing(catalogue):
+    from skyreel.plans.reports import ratings_report
+
+    films, ratings = catalogue
+    out = ratings_report(films, ratings, min_ratings=2, k=2)
+    assert set(out) == {"best", "genre", "most"}
+    assert [(r["movieId"], str(r["avgRating"])) for r in out["best"].collect()] == [(1, "4.50")]
+    assert dict(out["most"].select("movieId", "ratingCnt").collect()) == {1: 3, 2: 2}
+    assert out["genre"].where("_problem IS NOT NULL").count() == 0
