@@ -1,0 +1,14 @@
+"""Intermediate tables on shared storage, so that a lost executor never sets a job back to its start."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from skyreel.sources.tables import new_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the cluster's shared folder and read back from there."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
