@@ -68,12 +68,13 @@ def repeated_units(units: DataFrame) -> DataFrame:
     """The units that repeat an earlier one, gathered by document: doc_id, text_hash, repeated.
 
     Digests are first reduced to their earliest unit, so one shared by a third of all documents is
-    never gathered in one place.
+    never gathered in one place. That table is stored, which leaves Spark free to split the units of
+    a frequent digest when they are joined to it.
     """
     place = F.struct("doc_id", "unit")
     earliest = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     return (
-        units.join(earliest.where("n > 1").drop("n"), "digest")
+        units.join(stored(earliest.where("n > 1").drop("n"), "earliest"), "digest")
         .where(~place.eqNullSafe(F.col("earliest")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("unit").alias("repeated"))
