@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A rating value is plain decimal text: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # The rating scale: half steps from 0.5 to 5.0.
 VALID_RATINGS = tuple(x / 2 for x in range(1, 11))

@@ -3,6 +3,9 @@ station-day table merged from arriving batches."""
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +78,10 @@ def arrival_period(received_at: str = "received_at", unit: str = "quarter"):
     return F.trunc(day, unit)
 
 
+def _midnight(day: dt.date):
+    return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple())))
+
+
 def station_day_batches_upsert(observations: DataFrame, output_dir: str, period: str = "quarter") -> DataFrame:
     """Merge observations, batch by quarter (or ``period``) of arrival, into a station-day table.
 
@@ -92,8 +99,12 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     for batch, month in pairs:
         months.setdefault(batch, []).append(month)
     table = f"{output_dir}/station_day"
-    for number, batch in enumerate(sorted(months), start=1):
-        rows = dated.where(F.col("_batch") == batch).drop("_batch")
+    starts = sorted(months)
+    for number, (batch, following) in enumerate(zip(starts, [*starts[1:], None]), start=1):
+        # Bounds on the arrival time itself let Parquet statistics skip other periods' files.
+        rows = observations.where(F.col("date").isNotNull() & (F.col("received_at") >= _midnight(batch)))
+        if following is not None:
+            rows = rows.where(F.col("received_at") < _midnight(following))
         merge_latest_into_partitioned_table(
             rows, table, STATION_DAY_KEY, "received_at", date_month(), version=number, touched=months[batch]
         )

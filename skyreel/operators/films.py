@@ -115,7 +115,7 @@ def most_rated_films(films: DataFrame, ratings: DataFrame, k: int = 10) -> DataF
 # --- SQL forms --------------------------------------------------------------------------------
 
 RATING_VALUE_SQL = (
-    f"CASE WHEN trim(rating) RLIKE '{DECIMAL_PATTERN}' THEN try_cast(trim(rating) AS DOUBLE) END"
+    f"CASE WHEN trim(rating) RLIKE r'{DECIMAL_PATTERN}' THEN try_cast(trim(rating) AS DOUBLE) END"
 )
 
 BEST_FILMS_SQL = f"""
@@ -296,3 +296,24 @@ def split_ratings(films: DataFrame, ratings: DataFrame) -> tuple[DataFrame, Data
     clean = checked.where(F.col("reason") == "").drop("reason")
     rejected = checked.where(F.col("reason") != "")
     return clean, rejected
+
+
+def film_rating_drift(ratings: DataFrame, min_ratings: int = 50) -> DataFrame:
+    """Per film and calendar year (UTC) of rating time: ratings, their mean, and its change from
+    the year before, where both years have at least ``min_ratings`` rating values.
+
+    Ratings are reduced to one row per film and year before the window compares years.
+    """
+    year = F.year(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")))
+    value = rating_value("rating")
+    yearly = (
+        ratings.groupBy(F.col("movie_id").alias("movieId"), year.alias("year"))
+        .agg(F.count(value).alias("ratings"), F.avg(value).alias("avg_rating"))
+        .where(F.col("ratings") >= min_ratings)
+    )
+    by_year = Window.partitionBy("movieId").orderBy("year")
+    return (
+        yearly.withColumns({"before": F.lag("year").over(by_year), "earlier": F.lag("avg_rating").over(by_year)})
+        .where(F.col("before") == F.col("year") - 1)
+        .select("movieId", "year", "ratings", "avg_rating", (F.col("avg_rating") - F.col("earlier")).alias("change"))
+    )

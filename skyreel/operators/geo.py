@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from skyreel.functions.geo import REGION_BOXES, region_of_coordinates
 from skyreel.functions.weather import MISSING_TEMP, fahrenheit_to_celsius, masked
-from skyreel.operators.common import broadcast_if_small
 from skyreel.operators.weather import season
+from skyreel.sources.tables import stored
 
 CELL_DEGREES = 1.0
 
@@ -61,7 +61,7 @@ def locate_in_boxes(
         .withColumn("_clat", F.floor(lat / cell))
         .withColumn("_clon", F.floor(lon / cell))
     )
-    cells = broadcast_if_small(_box_cells(boxes, priority, cell))
+    cells = _box_cells(boxes, priority, cell)
     inside = (
         lat.between(F.col("_lat_min"), F.col("_lat_max"))
         & lon.between(F.col("_lon_min"), F.col("_lon_max"))
@@ -72,7 +72,7 @@ def locate_in_boxes(
         .groupBy(latitude, longitude)
         .agg(F.min("_priority").alias("_priority"))
     )
-    labels = broadcast_if_small(boxes.select(F.col(priority).alias("_priority"), *values))
+    labels = boxes.select(F.col(priority).alias("_priority"), *values)
     best = winners.join(labels, "_priority").drop("_priority")
     return points.join(best, [latitude, longitude], "left")
 
@@ -95,14 +95,14 @@ def region_of_points(observations: DataFrame, boxes=REGION_BOXES) -> DataFrame:
 def country_season_temperature(observations: DataFrame, country_areas: DataFrame) -> DataFrame:
     """Row count and mean Celsius of real readings per country and season of each observation.
 
-    Observations are first reduced to sums per (position, season), so only distinct positions
-    enter the rectangle join.
+    Observations are read once and reduced to sums per (position, season); that table is stored,
+    and only its distinct positions enter the rectangle join.
     """
     t = fahrenheit_to_celsius(masked("temp", MISSING_TEMP))
     per_position = observations.groupBy("latitude", "longitude", season().alias("Season")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(t).alias("_t_sum"), F.count(t).alias("_t_n")
     )
-    placed = locate_in_boxes(per_position, country_areas, values=("country",))
+    placed = locate_in_boxes(stored(per_position, "positions"), country_areas, values=("country",))
     return placed.groupBy("country", "Season").agg(
         F.sum("rows").alias("rows"),
         F.when(F.sum("_t_n") > 0, F.sum("_t_sum") / F.sum("_t_n")).alias("Avg_Temp_Celsius"),

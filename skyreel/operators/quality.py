@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyreel.functions.weather import MISSING_CODES
-from skyreel.operators.common import broadcast_if_small
+from skyreel.functions.weather import MISSING_CODES, MISSING_TEMP, fahrenheit_to_celsius, masked
+from skyreel.sources.tables import stored
 
 SECONDS_PER_DAY = 86400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
@@ -47,13 +47,13 @@ def observation_checks(observations: DataFrame) -> DataFrame:
     lat, lon, flags = F.col("latitude"), F.col("longitude"), F.col("frshtt")
     fails = [
         F.when(F.col("date").isNull(), F.lit("no_date")),
-        F.when(F.col("station").isNull() | ~F.col("station").rlike("^[0-9]{11}$"), F.lit("bad_station")),
+        F.when(F.col("station").isNull() | ~F.col("station").rlike(r"^[0-9]{11}\z"), F.lit("bad_station")),
         F.when(lat.isNull() | lon.isNull(), F.lit("no_position")),
         F.when(
             (lat.isNotNull() & ~lat.between(-90.0, 90.0)) | (lon.isNotNull() & ~lon.between(-180.0, 180.0)),
             F.lit("bad_position"),
         ),
-        F.when(flags.isNull() | ~flags.rlike("^[01]{1,6}$"), F.lit("bad_flags")),
+        F.when(flags.isNull() | ~flags.rlike(r"^[01]{1,6}\z"), F.lit("bad_flags")),
     ]
     return observations.withColumn("reason", F.concat_ws(",", *fails))
 
@@ -77,7 +77,7 @@ def duplicate_station_days(observations: DataFrame) -> DataFrame:
     repeated = (
         dated.groupBy("station", "date").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
     )
-    candidates = dated.join(broadcast_if_small(repeated), ["station", "date"], "left_semi")
+    candidates = dated.join(stored(repeated, "repeated-days"), ["station", "date"], "left_semi")
     versions = candidates.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return versions.groupBy("station", "date").agg(
         F.sum("_copies").alias("rows"),
@@ -142,7 +142,10 @@ def _normalised(name):
 
 def station_directory_mismatch(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows per (station, issue): unknown codes, names disagreeing with the directory (trimmed,
-    case-insensitive), and days outside the period of record."""
+    case-insensitive), and days outside the period of record.
+
+    Rows are first counted per station, name and day, so the busiest station codes meet the
+    directory as counts."""
     directory = stations.select(
         "station",
         F.lit(True).alias("_known"),
@@ -150,20 +153,21 @@ def station_directory_mismatch(observations: DataFrame, stations: DataFrame) ->
         "begin_date",
         "end_date",
     )
-    joined = observations.select("station", "name", "date").join(directory, "station", "left")
+    counted = observations.groupBy("station", "name", "date").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(directory, "station", "left")
     per_station = joined.groupBy("station").agg(
-        F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_station"),
-        F.count(
+        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("unknown_station"),
+        F.sum(
             F.when(
                 F.col("name").isNotNull()
                 & F.col("_dir_name").isNotNull()
                 & (_normalised(F.col("name")) != _normalised(F.col("_dir_name"))),
-                1,
-            )
+                F.col("_n"),
+            ).otherwise(0)
         ).alias("name_differs"),
-        F.count(F.when((F.col("date") < F.col("begin_date")) | (F.col("date") > F.col("end_date")), 1)).alias(
-            "outside_record"
-        ),
+        F.sum(
+            F.when((F.col("date") < F.col("begin_date")) | (F.col("date") > F.col("end_date")), F.col("_n")).otherwise(0)
+        ).alias("outside_record"),
     )
     issues = F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).alias("rows")) for i in DIRECTORY_ISSUES])
     return (
@@ -210,30 +214,62 @@ def station_reporting_gaps(observations: DataFrame, min_days: int = 7) -> DataFr
     )
 
 
-HISTORY_FIELDS = ("latitude", "longitude", "name", "temp", "prcp", "frshtt")
+# One code stands for all unidentified ships, buoys and platforms.
+CATCH_ALL_STATION = "99999999999"
 
 
-def station_day_history(observations: DataFrame, fields=HISTORY_FIELDS) -> DataFrame:
+def station_day_history(observations: DataFrame) -> DataFrame:
     """Every distinct version of each reported station-day in arrival order, with the fields
     that differ from the previous version.
 
-    Exact copies are collapsed first; the per-(station, day) window then orders the few versions
-    of a day. ``changed`` lists the fields whose value differs from the previous version (NULL
-    and a value differ; two NULLs do not); it is empty for the first version.
+    Under the catch-all code a day's rows come from many platforms, so there a history is kept per
+    name and position as well. Exact copies are collapsed first; the window then orders the few
+    versions of one place's day. ``changed`` lists the columns whose value differs from the
+    previous version (NULL and a value differ; two NULLs do not); it is empty for the first one.
     """
+    key = ["station", "date"]
     dated = observations.where(F.col("date").isNotNull())
+    fields = [c for c in dated.columns if c not in (*key, "received_at")]
     versions = dated.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("copies"))
-    order = ["received_at"] + [c for c in dated.columns if c not in ("station", "date", "received_at")]
-    w = Window.partitionBy("station", "date").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    previous = {f: F.lag(f).over(w) for f in fields}
+    platform = F.when(F.col("station") == CATCH_ALL_STATION, F.struct("name", "latitude", "longitude"))
+    w = Window.partitionBy(*key, platform).orderBy(*[F.col(c).asc_nulls_first() for c in ["received_at", *fields]])
     first = F.row_number().over(w) == 1
-    changes = [F.when(~first & ~F.col(f).eqNullSafe(previous[f]), F.lit(f)) for f in fields]
+    changes = [F.when(~first & ~F.col(f).eqNullSafe(F.lag(f).over(w)), F.lit(f)) for f in fields]
     return versions.select(
-        "station",
-        "date",
+        *key,
         F.row_number().over(w).cast("int").alias("version"),
         "received_at",
         "copies",
         *fields,
         F.concat_ws(",", *changes).alias("changed"),
     )
+
+
+def station_heat_waves(observations: DataFrame, least_days: int = 3, hot_f: float = 90.0) -> DataFrame:
+    """Per station code, each run of at least ``least_days`` consecutive days whose highest
+    ``max_temp`` reached ``hot_f`` °F: first and last day, length and peak in °C.
+
+    Days without a real maximum end a run. The catch-all code is no single place and is left out.
+    Rows are reduced to one per station and day before the window orders them.
+    """
+    highest = F.max(masked("max_temp", MISSING_TEMP))
+    hot = (
+        observations.where(F.col("date").isNotNull() & (F.col("station") != CATCH_ALL_STATION))
+        .groupBy("station", "date")
+        .agg(highest.alias("highest"))
+        .where(F.col("highest") >= hot_f)
+    )
+    # Within a run, the day less its number among the station's hot days stays the same.
+    number = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    return (
+        hot.withColumn("run", F.date_sub("date", number))
+        .groupBy("station", "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            fahrenheit_to_celsius(F.max("highest")).alias("peak_temp_c"),
+        )
+        .where(F.col("days") >= least_days)
+        .drop("run")
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from skyreel.functions.geo import region_of_coordinates
 from skyreel.functions.weather import MISSING_TEMP, fahrenheit_to_celsius, masked
-from skyreel.operators.common import broadcast_if_small
 from skyreel.operators.weather import season
+from skyreel.sources.tables import stored
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -36,9 +36,8 @@ def approx_distinct_counts(
     """
     groups = list(groups)
     # One row per group: kept so that the small-group selection and the answer share one pass.
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(item, rsd).alias("_est")).checkpoint()
+    est = stored(df.groupBy(*groups).agg(F.approx_count_distinct(item, rsd).alias("_est")), "estimates")
     small = est.where(F.col("_est") <= 2 * exact_up_to).select(*[F.col(g).alias(f"_s_{g}") for g in groups])
-    small = broadcast_if_small(small)
     in_small = [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in groups]
     exact = (
         df.join(small, in_small, "left_semi")

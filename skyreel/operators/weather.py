@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyreel.functions.geo import REGION_BOXES, region_of_coordinates
+from skyreel.functions.geo import REGION_BOXES, UNKNOWN_REGION, region_of_coordinates
 from skyreel.functions.weather import (
     EVENT_NAMES,
     MISSING_PRCP,
@@ -101,36 +101,42 @@ def station_season_stats(observations: DataFrame, mask_missing: bool = False) ->
     )
 
 
-def with_region(stats: DataFrame, boxes=REGION_BOXES, drop_coordinates: bool = False) -> DataFrame:
+def with_region(
+    stats: DataFrame, boxes=REGION_BOXES, drop_coordinates: bool = False, unknown: str = UNKNOWN_REGION
+) -> DataFrame:
     """Add ``Region`` from ``Latitude`` and ``Longitude``; optionally drop the coordinates."""
-    out = stats.withColumn("Region", region_of_coordinates("Latitude", "Longitude", boxes))
+    out = stats.withColumn("Region", region_of_coordinates("Latitude", "Longitude", boxes, unknown))
     return out.drop("Latitude", "Longitude") if drop_coordinates else out
 
 
-def station_season_report(stats: DataFrame, limit: int | None = None, boxes=REGION_BOXES) -> DataFrame:
+def in_report_order(report: DataFrame) -> DataFrame:
+    """Sorted by region, name and season, then by the two means; NULLs first."""
+    order = ("Region", "NAME", "Season", "Avg_Temp_Celsius", "Avg_Precipitation")
+    return report.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+
+
+def station_season_report(
+    stats: DataFrame, limit: int | None = None, boxes=REGION_BOXES, unknown: str = UNKNOWN_REGION
+) -> DataFrame:
     """Station-season means with their region, sorted by region, name and season (NULLs first).
 
     ``stats`` is the output of :func:`station_season_stats`. Ties are broken by the two means.
     """
-    out = with_region(stats, boxes, drop_coordinates=True).select(
+    out = with_region(stats, boxes, drop_coordinates=True, unknown=unknown).select(
         "NAME", "Season", "Avg_Temp_Celsius", "Avg_Precipitation", "Region"
     )
-    out = out.orderBy(
-        F.col("Region").asc_nulls_first(),
-        F.col("NAME").asc_nulls_first(),
-        F.col("Season").asc_nulls_first(),
-        F.col("Avg_Temp_Celsius").asc_nulls_first(),
-        F.col("Avg_Precipitation").asc_nulls_first(),
-    )
+    out = in_report_order(out)
     return out.limit(limit) if limit is not None else out
 
 
-def region_season_mean(stats: DataFrame, value: str, boxes=REGION_BOXES) -> DataFrame:
+def region_season_mean(
+    stats: DataFrame, value: str, boxes=REGION_BOXES, unknown: str = UNKNOWN_REGION
+) -> DataFrame:
     """Plain mean of the station-group means ``value`` per region and season.
 
     Each station group weighs equally, whatever its number of days.
     """
-    return with_region(stats, boxes).groupBy("Region", "Season").agg(F.avg(value).alias(value))
+    return with_region(stats, boxes, unknown=unknown).groupBy("Region", "Season").agg(F.avg(value).alias(value))
 
 
 def _by_region_season(df: DataFrame) -> DataFrame:
@@ -193,18 +199,16 @@ def event_counts_by_season(observations: DataFrame) -> DataFrame:
 
 
 def event_counts_rollup(observations: DataFrame, boxes=REGION_BOXES) -> DataFrame:
-    """Event counts per (region, season), per region, and overall, in one aggregation.
+    """Event counts per (region, season), per region, and overall.
 
+    Rows are first counted per region and season; only those few counts are rolled up.
     ``level`` tells the three apart, so a NULL region (no coordinates) is not confused with a
     subtotal.
     """
-    keyed = observations.select(
-        region_of_coordinates("latitude", "longitude", boxes).alias("Region"),
-        season().alias("Season"),
-        "frshtt",
-    )
-    agg = keyed.rollup("Region", "Season").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("rows"), *_event_sums()
+    region = region_of_coordinates("latitude", "longitude", boxes).alias("Region")
+    counted = event_counts_by(observations, region, season().alias("Season"))
+    agg = counted.rollup("Region", "Season").agg(
+        F.grouping_id().alias("_gid"), *[F.sum(c).alias(c) for c in ("rows", *EVENT_NAMES)]
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("region_season"))
@@ -351,11 +355,12 @@ def station_temperature_anomalies(observations: DataFrame) -> DataFrame:
     over all its real readings, and their difference (the month's anomaly).
 
     Months are aggregated first; the station mean is taken over the monthly sums, so the
-    per-station window sees one row per month, not per day.
+    per-station window sees one row per month, not per day. Undated readings count in the
+    station mean alone.
     """
     t = celsius(True)
     monthly = (
-        observations.where(F.col("date").isNotNull() & t.isNotNull())
+        observations.where(t.isNotNull())
         .groupBy("station", F.date_format("date", "yyyy-MM").alias("month"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(t).alias("_s"))
     )
@@ -367,7 +372,7 @@ def station_temperature_anomalies(observations: DataFrame) -> DataFrame:
         "rows",
         (F.col("_s") / F.col("rows")).alias("month_mean"),
         station_mean.alias("station_mean"),
-    ).withColumn("anomaly", F.col("month_mean") - F.col("station_mean"))
+    ).where(F.col("month").isNotNull()).withColumn("anomaly", F.col("month_mean") - F.col("station_mean"))
 
 
 def region_event_rates(observations: DataFrame, boxes=REGION_BOXES) -> DataFrame:

@@ -169,3 +169,8 @@ def user_film_recommendations(spark, tables_dir):
     from skyreel.operators.models import recommend_unrated
 
     return recommend_unrated(_ratings(spark, tables_dir), _films(spark, tables_dir))
+
+
+def film_rating_drift(spark, tables_dir):
+    """Change of each film's mean rating from one year to the next."""
+    return f.film_rating_drift(_ratings(spark, tables_dir))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyreel.functions.geo import REGION_BOXES, UNKNOWN_REGION, relabel_regions
 from skyreel.operators import films as film_ops
 from skyreel.operators import weather as w
-from skyreel.sources.keyed import publish_keyed_table
+from skyreel.sources.keyed import publish_jdbc, publish_keyed_table
+from skyreel.sources.tables import new_work_dir, stored
 
 WEATHER_RESULTS = (
     "global_average_temperature",
@@ -20,24 +23,28 @@ WEATHER_RESULTS = (
 )
 
 
-def weather_report(observations: DataFrame, output_dir: str, report_limit: int | None = None) -> dict[str, DataFrame]:
+def weather_report(
+    observations: DataFrame, output_dir: str, report_limit: int | None = None, labels: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Enrich the observations once and publish the five weather results as tables.
 
     The enriched rows feed one aggregation per station group and season; that aggregate is
-    checkpointed to shared storage and every result derives from it, so the observations are
+    stored on shared storage and every result derives from it, so the observations are
     scanned and shuffled once and all five results come from the same reading. Each result is
     written to ``<output_dir>/<name>``; the returned DataFrames read those tables back.
-    Fails when a required column is absent.
+    ``labels`` renames the regions (see :func:`skyreel.functions.geo.relabel_regions`). Fails when a
+    required column is absent.
     """
     w.require_columns(observations)
+    boxes, unknown = relabel_regions(labels) if labels else (REGION_BOXES, UNKNOWN_REGION)
     enriched = w.enrich_observations(observations.select(*w.REQUIRED_COLUMNS))
-    groups = w.station_season_groups(enriched).checkpoint()
+    groups = stored(w.station_season_groups(enriched), "station-groups")
     stats = w.stats_from_groups(groups)
     results = {
         "global_average_temperature": w.global_average_from_groups(groups),
         "temperature_by_season": w.season_average_from_groups(groups),
-        "station_season_report": w.station_season_report(stats, report_limit),
-        "region_season_temperature": w.region_season_mean(stats, "Avg_Temp_Celsius"),
+        "station_season_report": w.station_season_report(stats, report_limit, boxes, unknown),
+        "region_season_temperature": w.region_season_mean(stats, "Avg_Temp_Celsius", boxes, unknown),
         "weather_event_counts": w.event_counts_from_groups(groups),
     }
     spark = observations.sparkSession
@@ -53,6 +60,7 @@ def weather_report(observations: DataFrame, output_dir: str, report_limit: int |
     with ThreadPoolExecutor(max_workers=len(results)) as pool:
         out = dict(pool.map(publish, results.items()))
     # Sorted results are read back in their written order only within a file; keep the order.
+    out["station_season_report"] = w.in_report_order(out["station_season_report"])
     out["temperature_by_season"] = out["temperature_by_season"].orderBy("Season")
     out["region_season_temperature"] = out["region_season_temperature"].orderBy(
         F.col("Region").asc_nulls_first(), F.col("Season").asc_nulls_first()
@@ -70,6 +78,10 @@ TEXT_LIMIT = 100
 VALUE_TYPE = "decimal(10,2)"
 
 
+# Column types of those tables where they differ from the results' own.
+STORED_TYPES = {"movieId": "int", "ratingCnt": "int"}
+
+
 def conform_result(df: DataFrame, value: str, text_cols: tuple[str, ...] = ()) -> DataFrame:
     """Cast ``value`` to decimal(10,2) (half away from zero) and flag rows breaking the record
     types: a NULL in any column, or text longer than 100 characters. ``_problem`` is NULL for
@@ -107,8 +119,8 @@ def film_ratings_report(
     """Best films, genre averages and most-rated films (SQL forms), conformed to their stored
     types, validated, then upserted into three keyed tables under ``output_dir``.
 
-    Rows breaking the types (NULL value, title over 100 characters) fail the run before any
-    table is written, and the error lists them. Keys from earlier runs stay. Returns the three
+    Rows breaking the types (NULL value, title over 100 characters) fail the run before any result
+    is published; all of them are written to a table of rejects that the error names. Keys from earlier runs stay. Returns the three
     results stacked: result, movieId, title, genre, value.
     """
     results = ratings_report(films, ratings, min_ratings, k)
@@ -122,12 +134,14 @@ def film_ratings_report(
         .unionByName(most.select(F.lit("most").alias("result"), "movieId", "title",
                                  F.lit(None).cast("string").alias("genre"),
                                  F.col("ratingCnt").cast(VALUE_TYPE).alias("value"), "_problem"))
-    ).checkpoint()
-    # The three results are top-k lists and a per-genre table: a few dozen rows to report.
-    bad = stacked.where(F.col("_problem").isNotNull()).limit(50).collect()
-    if bad:
-        listing = "; ".join(f"{r['result']}/{r['movieId'] or r['genre']}: {r['_problem']}" for r in bad)
-        raise ValidationError(f"results break their stored types, nothing published: {listing}")
+    )
+    stacked = stored(stacked, "film-results")
+    rejects = stacked.where(F.col("_problem").isNotNull())
+    kinds = [f"{r['_problem']} ({r['count']})" for r in rejects.groupBy("_problem").count().collect()]
+    if kinds:
+        folder = new_work_dir(films.sparkSession, "film-rejects")
+        rejects.write.parquet(folder)
+        raise ValidationError(f"results break their stored types, nothing published: {'; '.join(kinds)}; see {folder}")
     stamp = F.lit(updated_at).cast("timestamp") if updated_at is not None else F.current_timestamp()
     for result, (table, key, value) in FILM_TABLES.items():
         part = stacked.where(F.col("result") == result)
@@ -135,5 +149,27 @@ def film_ratings_report(
             batch = part.select(F.col("genre").alias("genres"), F.col("value").alias(value))
         else:
             batch = part.select("movieId", "title", F.col("value").alias(value))
+        batch = batch.withColumns({c: F.col(c).cast(t) for c, t in STORED_TYPES.items() if c in batch.columns})
         publish_keyed_table(batch.withColumn("update_time", stamp), f"{output_dir.rstrip('/')}/{table}", [key])
     return stacked.drop("_problem")
+
+
+def publish_best_films(
+    films: DataFrame,
+    ratings: DataFrame,
+    url: str,
+    properties: dict[str, str],
+    run_sql: Callable[[str], None],
+    min_ratings: int = 5000,
+) -> None:
+    """Upsert the best films into their database table, keyed by movieId.
+
+    URL, credentials and the connection behind ``run_sql`` are the caller's. A row that breaks the
+    stored types fails the staging write, before the table is touched.
+    """
+    table, key, value = FILM_TABLES["best"]
+    best = conform_result(film_ops.best_films_sql(films, ratings, min_ratings), value, ("title",))
+    problem = F.concat(F.lit("row breaks the table types: "), F.col("_problem"))
+    checked = F.when(F.col("_problem").isNull(), F.col(key)).otherwise(F.raise_error(problem).cast("bigint"))
+    batch = best.select(checked.cast("int").alias(key), "title", value, F.current_timestamp().alias("update_time"))
+    publish_jdbc(batch, url, table, [key], properties, run_sql)

@@ -255,3 +255,8 @@ def station_reporting_gaps(spark, tables_dir):
 def station_day_history(spark, tables_dir):
     """Every version of each station-day in arrival order, with changed fields."""
     return quality.station_day_history(_obs(spark, tables_dir))
+
+
+def station_heat_waves(spark, tables_dir):
+    """Runs of three or more consecutive days of at least 90 °F per station."""
+    return quality.station_heat_waves(_obs(spark, tables_dir))

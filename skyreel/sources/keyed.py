@@ -1,9 +1,8 @@
 """Keyed result tables on shared storage, and upserts into database tables over JDBC.
 
-Tables are append-only folders: every write goes to a fresh ``version=<n>/attempt=<id>``
-folder and nothing is ever overwritten or deleted, so a table is never rewritten while it is
-read and a failed or replayed write leaves earlier data intact. Readers take the newest attempt
-of the newest version.
+Tables are append-only. Every write goes to a fresh folder under ``data``; once it is complete, one
+row per folder is added to the small table ``commits``. Readers open only folders named there, so
+a failed, half-written or replayed write leaves the table as it was.
 
 * A *keyed table* (:func:`publish_keyed_table`) stores a full snapshot per version.
 * A *period table* (:func:`merge_latest_into_partitioned_table`) stores, per version, only the
@@ -13,7 +12,6 @@ of the newest version.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -24,66 +22,54 @@ from pyspark.sql import functions as F
 
 from skyreel.operators.upsert import latest_by_key, merge_latest, upsert_by_key
 
-VERSION = "version"
-ATTEMPT = "attempt"
 PERIOD = "period"
+COMMIT_SCHEMA = "version long, attempt string, period string, folder string"
 
 
-def new_attempt() -> str:
-    """A fresh attempt label; later attempts sort after earlier ones."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def version_path(table_dir: str, version: int) -> str:
-    """A fresh attempt folder of ``version`` under ``table_dir``."""
-    return f"{table_dir.rstrip('/')}/{VERSION}={version}/{ATTEMPT}={new_attempt()}"
-
-
-def _all_versions(spark: SparkSession, table_dir: str, max_version: int | None = None) -> DataFrame | None:
+def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table's commits: version, attempt (later ones sort later), period (null: a snapshot),
+    folder. A table that doesn't exist yet has none; any other failure to read them is raised."""
     try:
-        df = spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
-    return df if max_version is None else df.where(F.col(VERSION) <= max_version)
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir.rstrip('/')}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-_SNAPSHOT_FILE = re.compile(rf"^(.*/{VERSION}=(\d+)/{ATTEMPT}=([^/]+))/[^/]+$")
+def _write(df: DataFrame, table_dir: str, version: int, periods: Sequence[str | None]) -> str:
+    """Write ``df`` to a fresh folder, by period if it has periods, then commit it."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{table_dir.rstrip('/')}/data/version={version}/attempt={attempt}"
+    df.write.mode("errorifexists").partitionBy(*([PERIOD] if PERIOD in df.columns else [])).parquet(folder)
+    rows = [(version, attempt, p, folder if p is None else f"{folder}/{PERIOD}={p}") for p in periods]
+    commit = df.sparkSession.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+    commit.write.mode("append").parquet(f"{table_dir.rstrip('/')}/commits")
+    return folder
 
 
-def _snapshot_folders(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
-    """(version, attempt, folder) of every snapshot, from the table's file listing (no job)."""
-    allv = _all_versions(spark, table_dir)
-    if allv is None:
-        return []
-    found = set()
-    for file in allv.inputFiles():
-        m = _SNAPSHOT_FILE.match(file)
-        if m:
-            found.add((int(m.group(2)), m.group(3), m.group(1)))
-    return sorted(found)
+def _newest(commits: DataFrame) -> DataFrame:
+    """The newest commit of each period (or of the snapshots): period, version, folder."""
+    last = F.max(F.struct("version", "attempt", "folder")).alias("last")
+    return commits.groupBy("period").agg(last).select("period", "last.version", "last.folder")
 
 
 def read_keyed_table(spark: SparkSession, table_dir: str, max_version: int | None = None) -> DataFrame | None:
-    """The current snapshot of a keyed table (optionally as of ``max_version``), or None.
-
-    The newest attempt of the newest version is found from the file listing and read directly.
-    """
-    folders = [f for f in _snapshot_folders(spark, table_dir) if max_version is None or f[0] <= max_version]
-    if not folders:
-        return None
-    return spark.read.parquet(folders[-1][2])
+    """The current snapshot of a keyed table (optionally as of ``max_version``), or None."""
+    commits = _committed(spark, table_dir)
+    if max_version is not None:
+        commits = commits.where(F.col("version") <= max_version)
+    last = _newest(commits).first()
+    return None if last is None else spark.read.parquet(last["folder"])
 
 
 def _latest_version(spark: SparkSession, table_dir: str) -> int:
-    folders = _snapshot_folders(spark, table_dir)
-    return folders[-1][0] if folders else 0
+    return _committed(spark, table_dir).agg(F.max("version")).first()[0] or 0
 
 
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
     """Write ``df`` as a new attempt of ``version``; returns its folder."""
-    path = version_path(table_dir, version)
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    return _write(df, table_dir, version, [None])
 
 
 def publish_keyed_table(
@@ -117,39 +103,14 @@ def publish_keyed_table(
     return spark.read.parquet(write_snapshot(merged, table_dir, version))
 
 
-_PERIOD_DIR = re.compile(rf"^(.*/{VERSION}=(\d+)/{ATTEMPT}=([^/]+)/{PERIOD}=[^/]+)/[^/]+$")
-
-
-def _period_heads(spark: SparkSession, table_dir: str, before_version: int | None = None) -> dict[str, str]:
-    """Newest folder of each period of a period table (optionally among versions older than
-    ``before_version``), from its file listing (no data read)."""
-    allv = _all_versions(spark, table_dir)
-    if allv is None:
-        return {}
-    newest: dict[str, tuple[int, str, str]] = {}
-    for file in allv.inputFiles():
-        m = _PERIOD_DIR.match(file)
-        if not m:
-            continue
-        folder, ver, att = m.group(1), int(m.group(2)), m.group(3)
-        if before_version is not None and ver >= before_version:
-            continue
-        period = folder.rsplit(f"{PERIOD}=", 1)[1]
-        if period not in newest or (ver, att) > newest[period][:2]:
-            newest[period] = (ver, att, folder)
-    return {p: v[2] for p, v in newest.items()}
-
-
-def _read_folders(spark: SparkSession, table_dir: str, folders: list[str]) -> DataFrame:
-    return spark.read.option("basePath", table_dir).parquet(*folders).drop(VERSION, ATTEMPT)
+def _read_periods(commits: DataFrame) -> DataFrame | None:
+    folders = sorted(r["folder"] for r in _newest(commits).collect())
+    return commits.sparkSession.read.parquet(*folders) if folders else None
 
 
 def read_partitioned_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """A period table: the newest folder of every period, without the bookkeeping columns."""
-    heads = _period_heads(spark, table_dir)
-    if not heads:
-        return None
-    return _read_folders(spark, table_dir, sorted(heads.values())).drop(PERIOD)
+    """A period table: the newest folder of every period."""
+    return _read_periods(_committed(spark, table_dir))
 
 
 def merge_into_partitioned_table(
@@ -167,20 +128,20 @@ def merge_into_partitioned_table(
     ``combine`` (applied to the union of stored and new rows, which carry the ``period``
     column) and written as ``version``; other periods are untouched. Because the base is always
     older than the version written, replaying a batch rebuilds the same version.
-    ``touched`` may name the batch's periods when the caller already knows them.
+    ``touched`` may name the batch's periods when the caller already knows them. Period labels are
+    letters, digits, ``-``, ``_`` and ``.``; a null one is labelled ``none``.
     """
     spark = batch.sparkSession
-    keyed = batch.withColumn(PERIOD, period)
+    label = F.coalesce(period.cast("string"), F.lit("none"))
     if touched is None:
-        touched = [r[0] for r in keyed.select(PERIOD).distinct().collect()]
+        touched = [r[0] for r in batch.select(label).distinct().collect()]
     if not touched:
         return
-    heads = _period_heads(spark, table_dir, before_version=version)
-    folders = sorted(heads[p] for p in touched if p in heads)
-    if folders:
-        current = _read_folders(spark, table_dir, folders)
-        keyed = current.unionByName(keyed.select(*current.columns))
-    combine(keyed).write.mode("errorifexists").partitionBy(PERIOD).parquet(version_path(table_dir, version))
+    rows = batch
+    older = _committed(spark, table_dir).where((F.col("version") < version) & F.col(PERIOD).isin(touched))
+    if (current := _read_periods(older)) is not None:
+        rows = current.unionByName(batch.select(*current.columns))
+    _write(combine(rows.withColumn(PERIOD, label)), table_dir, version, touched)
 
 
 def merge_latest_into_partitioned_table(
@@ -227,15 +188,26 @@ def publish_jdbc(
     staging_table: str | None = None,
 ) -> None:
     """Upsert ``batch`` into database ``table``: write a staging table over JDBC, then apply
-    one ``MERGE`` statement through the caller's ``run_sql``.
+    one statement through the caller's ``run_sql``.
 
     Credentials and driver come from ``properties`` (``user``, ``password``, ``driver``);
     ``run_sql`` runs one statement on a connection of the caller's. Either step raises on
     error; the target changes only through the single statement, so no partial write is left.
+    MySQL and MariaDB get a ``REPLACE`` statement, for which ``keys`` must be the table's primary
+    key; other databases get a ``MERGE``.
     """
     staging = staging_table or f"{table}_staging"
     batch.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    run_sql(merge_statement(table, staging, batch.columns, keys))
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        run_sql(replace_statement(table, staging, batch.columns))
+    else:
+        run_sql(merge_statement(table, staging, batch.columns, keys))
+
+
+def replace_statement(table: str, staging: str, columns: Sequence[str]) -> str:
+    """The MySQL statement applying a staging table to a table with a primary key."""
+    names = ", ".join(columns)
+    return f"REPLACE INTO {table} ({names}) SELECT {names} FROM {staging}"
 
 
 def merge_statement(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:

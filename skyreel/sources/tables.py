@@ -41,3 +41,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/skyreel/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared root and read back from there.
+
+    Later steps start from the written files, so a lost executor never sets a job back to its
+    start, and Spark knows the table's size when it chooses joins.
+    """
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

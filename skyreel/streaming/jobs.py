@@ -4,6 +4,7 @@ ingest and incremental station-season statistics."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,23 @@ from skyreel.sources.keyed import (
 
 # Files taken per micro-batch; a bound on the work of one batch.
 FILES_PER_BATCH = 64
+# Running totals of station groups are stored in this many buckets; a batch rewrites those it touches.
+STATE_BUCKETS = 64
+
+
+def state_bucket():
+    """The bucket of a station group, by its name and position."""
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64("NAME", "Latitude", "Longitude"), F.lit(STATE_BUCKETS)))
+
+
+@contextmanager
+def read_once(batch: DataFrame):
+    """A micro-batch that several steps read, computed once and released afterwards."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def file_stream(
@@ -94,8 +112,8 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
 
     Spark's state holds the running sum and count per station group and season; each batch
     emits the groups it changed (update mode) and merges them into ``<table>/groups``, a table
-    partitioned by season in which a group's newest totals win, so a batch rewrites only the
-    seasons it touched. The region means are then recomputed from the groups into
+    of hash buckets in which a group's newest totals win, so a batch rewrites only the buckets
+    it touched. The region means are then recomputed from the groups into
     ``<table>/regions``. A late row changes its group and so its region.
     """
     groups = stream.groupBy(
@@ -108,10 +126,10 @@ def streaming_region_season_temperature(stream: DataFrame, table: str, checkpoin
 
     def apply(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        merge_latest_into_partitioned_table(
-            df.withColumn("_batch", F.lit(batch_id)), f"{table}/groups", keys, "_batch", F.col("Season"),
-            version=batch_id + 1,
-        )
+        with read_once(df.withColumn("_batch", F.lit(batch_id))) as changed:
+            merge_latest_into_partitioned_table(
+                changed, f"{table}/groups", keys, "_batch", state_bucket(), version=batch_id + 1
+            )
         current = read_partitioned_table(spark, f"{table}/groups")
         means = current.select(
             *keys, F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("Avg_Temp_Celsius")
@@ -133,12 +151,13 @@ def streaming_observation_ingest(stream: DataFrame, table: str, checkpoint: str)
     """
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        write_snapshot(df.where(F.col("date").isNull()), f"{table}/quarantine/batch={batch_id}", 1)
-        dated = df.where(F.col("date").isNotNull())
-        merge_latest_into_partitioned_table(
-            dated, f"{table}/station_day", ["station", "date"], "received_at", F.date_format("date", "yyyy-MM"),
-            version=batch_id + 1,
-        )
+        with read_once(df):
+            write_snapshot(df.where(F.col("date").isNull()), f"{table}/quarantine/batch={batch_id}", 1)
+            dated = df.where(F.col("date").isNotNull())
+            merge_latest_into_partitioned_table(
+                dated, f"{table}/station_day", ["station", "date"], "received_at", F.date_format("date", "yyyy-MM"),
+                version=batch_id + 1,
+            )
 
     drain(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint)
     result = read_partitioned_table(stream.sparkSession, f"{table}/station_day")
@@ -149,15 +168,15 @@ def incremental_station_season_stats(stream: DataFrame, table: str, checkpoint:
     """Station-season means maintained from running sums, never rereading earlier input.
 
     Each micro-batch reduces its rows to sums and counts per station group and season and adds
-    them to the stored running sums (``<table>/sums``, partitioned by season, so a batch rewrites
-    only the seasons it touched). The means are derived from the latest sums.
+    them to the stored running sums (``<table>/sums``, in hash buckets, of which a batch rewrites
+    only those it touched). The means are derived from the latest sums.
     """
     keys = list(w.STATION_GROUP)
     sums = ["temp_sum", "temp_n", "prcp_sum", "prcp_n"]
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        part = w.station_season_groups(w.enrich_observations(df)).select(*keys, *sums)
-        add_into_partitioned_table(part, f"{table}/sums", keys, sums, F.col("Season"), version=batch_id + 1)
+        with read_once(w.station_season_groups(w.enrich_observations(df)).select(*keys, *sums)) as part:
+            add_into_partitioned_table(part, f"{table}/sums", keys, sums, state_bucket(), version=batch_id + 1)
 
     drain(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint)
     stored = read_partitioned_table(stream.sparkSession, f"{table}/sums")
@@ -177,6 +196,10 @@ def streaming_watermark_counts(stream: DataFrame, table: str, checkpoint: str, d
     sums = ["observations", *EVENT_NAMES]
 
     def apply(df: DataFrame, batch_id: int) -> None:
+        with read_once(df):
+            count_batch(df, batch_id)
+
+    def count_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         seen = read_keyed_table(spark, f"{table}/first_seen", max_version=batch_id)
         first = arrivals.first_arrivals(df)
