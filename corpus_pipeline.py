@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skyreel.llm import near_copies, packing, quality_rules, repeated_passages, source_mix
 from skyreel.llm.encoding import tokenizer_file
 from skyreel.llm.jobs import WORD_END_ID, WORD_TOKENIZER
-from skyreel.llm.stored import stored
-from skyreel.sources.tables import read_table
+from skyreel.sources.tables import read_table, stored
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
