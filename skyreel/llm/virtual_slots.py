@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Slots are never re-hashed, so their number must suit the largest collection to come.
 SLOTS = 8192
-# A shard may hold this many times its even share before an edit moves slots away.
+# A shard may hold this many times its even share before an edit cuts it down to that share.
 MOST_OVER = 1.02
 
 
@@ -47,10 +47,12 @@ def edit_slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = No
         if previous is None
         else sizes.join(previous.select("virtual_slot", "shard"), "virtual_slot", "left")
     )
-    share = F.sum("bytes").over(Window.partitionBy()) / shards * MOST_OVER
+    share = F.sum("bytes").over(Window.partitionBy()) / shards
+    total = F.sum("bytes").over(Window.partitionBy("shard"))
     held = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
-    stays = (F.col("shard") < shards) & (F.col("held") <= F.col("share"))
-    placed = placed.withColumns({"share": share, "held": held}).withColumn(
+    fits = (F.col("total") <= F.col("share") * MOST_OVER) | (F.col("held") <= F.col("share"))
+    stays = (F.col("shard") < shards) & fits
+    placed = placed.withColumns({"share": share, "total": total, "held": held}).withColumn(
         "shard", F.when(stays, F.col("shard"))
     )
     # A slot weighs a byte more than its records, which spreads empty slots as well.
