@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-
 # Words that one Python worker remembers (about 200 bytes each) before it starts afresh.
 MAX_WORDS = 1_000_000
 # Characters whose words are looked up together.
@@ -25,6 +24,18 @@ _WIDE_GAP = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
+# Punctuation that is a piece of its own after a word.
+_WORD_MARKS = frozenset(",.;:!?")
+
+
+def byte_letters() -> dict[int, int]:
+    """The letters that byte-level vocabularies write for bytes: printable ones stand for themselves,
+    the others for the letters from 256 on, in order."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
 def slices(texts: Iterable[str | None], most_chars: int = SLICE_CHARS) -> Iterator[list[str]]:
     """The texts (null: empty) in order, in lists of about ``most_chars`` characters."""
     part, chars = [], 0
@@ -60,6 +71,10 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
         self._ids: dict[str, bytes] = {}
+        self._letters = byte_letters()
+        self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        # How the vocabulary writes the space before a word, if at all.
+        self._space = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
 
     @property
     def vocabulary_size(self) -> int:
@@ -72,12 +87,35 @@ class WordEncoder:
                 self._ids.clear()
             cut = [words_with_spaces(text) for text in part]
             new = [word for word in set().union(*cut) if word not in self._ids]
-            codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._ids.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, codes))
+            self._learn(new)
             for words in cut:
                 yield b"".join(map(self._ids.__getitem__, words))
 
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words not seen before. Those of letters alone, perhaps with a mark after them, are
+        single pieces to every such tokenizer, and go to its merges directly."""
+        others, marked = [], []
+        for word in words:
+            if word[:1] == " " and word[1:].isalpha():
+                self._ids[word] = self._merged(word[1:])
+            elif word[:1] == " " and word[-1] in _WORD_MARKS and word[1:-1].isalpha():
+                marked.append(word)
+            else:
+                others.append(word)
+        others += _WORD_MARKS - self._ids.keys()
+        codes = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self._ids.update((word, array("I", code.ids).tobytes()) for word, code in zip(others, codes))
+        for word in marked:
+            self._ids[word] = (self._ids.get(word[:-1]) or self._merged(word[1:-1])) + self._ids[word[-1]]
+
+    def _merged(self, word: str) -> bytes:
+        letters = self._normalize(word)
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(self._space + letters)]).tobytes()
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     """One encoder per tokenizer file and Python worker, kept between tasks."""
