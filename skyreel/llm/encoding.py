@@ -15,9 +15,9 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 # Words that one Python worker remembers (about 200 bytes each) before it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 # Characters whose words are looked up together.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 # Inside longer runs of white space the tokenizer looks at neighbours, so no cut is made there.
 _WIDE_GAP = re.compile(r"\s\s")
