@@ -11,12 +11,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 # Words that one Python worker remembers (about 200 bytes each) before it starts afresh.
 MAX_WORDS = 250_000
-# Characters whose words are looked up together.
+# Characters of texts that are worked on together.
 SLICE_CHARS = 1_000_000
 
 # Inside longer runs of white space the tokenizer looks at neighbours, so no cut is made there.
@@ -56,6 +56,18 @@ def words_with_spaces(text: str) -> list[str]:
     return [first, *(" " + word for word in rest)]
 
 
+class KnownWords(dict):
+    """Ids by word; a missing word is encoded and remembered."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
@@ -70,7 +82,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
-        self._ids: dict[str, bytes] = {}
+        self._ids = KnownWords(self._encode_word)
         self._letters = byte_letters()
         self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
         # How the vocabulary writes the space before a word, if at all.
@@ -81,33 +93,20 @@ class WordEncoder:
         return self._tokenizer.get_vocab_size()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for part in slices(texts):
+        """The ids of each text (null: none) as little-endian unsigned 32-bit integers."""
+        for text in texts:
             if len(self._ids) > self._max_words:
                 self._ids.clear()
-            cut = [words_with_spaces(text) for text in part]
-            new = [word for word in set().union(*cut) if word not in self._ids]
-            self._learn(new)
-            for words in cut:
-                yield b"".join(map(self._ids.__getitem__, words))
-
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words not seen before. Those of letters alone, perhaps with a mark after them, are
-        single pieces to every such tokenizer, and go to its merges directly."""
-        others, marked = [], []
-        for word in words:
-            if word[:1] == " " and word[1:].isalpha():
-                self._ids[word] = self._merged(word[1:])
-            elif word[:1] == " " and word[-1] in _WORD_MARKS and word[1:-1].isalpha():
-                marked.append(word)
-            else:
-                others.append(word)
-        others += _WORD_MARKS - self._ids.keys()
-        codes = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self._ids.update((word, array("I", code.ids).tobytes()) for word, code in zip(others, codes))
-        for word in marked:
-            self._ids[word] = (self._ids.get(word[:-1]) or self._merged(word[1:-1])) + self._ids[word[-1]]
+            yield b"".join(map(self._ids.__getitem__, words_with_spaces(text or "")))
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word not seen before. Letters alone are a single piece to every such tokenizer and
+        go to its merges directly; a mark after them is a piece of its own."""
+        if word[:1] == " " and word[1:].isalpha():
+            return self._merged(word[1:])
+        if word[:1] == " " and word[-1] in _WORD_MARKS and word[1:-1].isalpha():
+            return self._ids[word[:-1]] + self._ids[word[-1]]
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _merged(self, word: str) -> bytes:
         letters = self._normalize(word)
