@@ -1,9 +1,9 @@
-"""Exact token ids of whole texts, at the cost of encoding each distinct word once.
+"""Exact token ids of whole texts, at the cost of encoding each distinct piece once.
 
-A tokenizer that first cuts a text at its spaces gives a word and the space before it the same ids
-wherever they stand. Texts are therefore cut there, each Python worker encodes a word only the
-first time it sees it, and the ids are joined again: the same ids as for the whole text, several
-times sooner.
+Tokenizers cut a text into words, numbers and punctuation before they merge symbols, and give such a
+piece the same ids wherever it stands. Texts are therefore cut there, each Python worker encodes a
+piece only the first time it sees it, and the ids are joined again: the same ids as for the whole
+text, several times sooner.
 """
 
 from __future__ import annotations
@@ -13,21 +13,28 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
+from unicodedata import is_normalized
 
-# Words that one Python worker remembers (about 200 bytes each) before it starts afresh.
+# Pieces that one Python worker remembers (about 200 bytes each), and the longest of them.
 MAX_WORDS = 250_000
+MAX_WORD_CHARS = 50
 # Characters of texts that are worked on together.
 SLICE_CHARS = 1_000_000
 
-# Inside longer runs of white space the tokenizer looks at neighbours, so no cut is made there.
-_WIDE_GAP = re.compile(r"\s\s")
+# Letters after an apostrophe stay with it, as tokenizers look for endings such as 's.
+_PIECE = re.compile(r" ?'?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+# Python and the tokenizers class these differently: numbers other than digits (in the planes before
+# emoji, every character), separators that count as white space, and the capital whose small form is
+# a letter and a mark.
+_OTHERWISE = re.compile(
+    "[\x1c-\x1f\u0130%s\U00010000-\U0001f1ff]"
+    % "".join(c for c in map(chr, range(1 << 16)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+)
+# Single spaces between words are safe places to cut any text.
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
-# Punctuation that is a piece of its own after a word.
-_WORD_MARKS = frozenset(",.;:!?")
-
-
 def byte_letters() -> dict[int, int]:
     """The letters that byte-level vocabularies write for bytes: printable ones stand for themselves,
     the others for the letters from 256 on, in order."""
@@ -49,29 +56,37 @@ def slices(texts: Iterable[str | None], most_chars: int = SLICE_CHARS) -> Iterat
         yield part
 
 
-def words_with_spaces(text: str) -> list[str]:
-    if _WIDE_GAP.search(text):
-        return _SINGLE_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + word for word in rest)]
+def pieces(text: str) -> list[str]:
+    """The text in pieces that a tokenizer never joins."""
+    if is_normalized("NFC", text) and not _OTHERWISE.search(text):
+        return _PIECE.findall(text)
+    return _SINGLE_SPACE.split(text)
 
 
-class KnownWords(dict):
-    """Ids by word; a missing word is encoded and remembered."""
+class KnownPieces(dict):
+    """Ids by piece; a missing piece is encoded and remembered."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode(word)
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._encode(piece)
+        if len(piece) <= MAX_WORD_CHARS:
+            self[piece] = ids
         return ids
 
+    def forget_newer_half(self) -> None:
+        """Keep what was seen first, as frequent words are."""
+        older = list(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(older)
+
 
 class WordEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
-    The tokenizer must cut texts at spaces before it merges symbols, as byte-level and word-level
+    The tokenizer must cut texts into words before it merges symbols, as byte-level and word-level
     BPE files do. Strings that spell special tokens are ordinary text.
     """
 
@@ -82,7 +97,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
-        self._ids = KnownWords(self._encode_word)
+        self._ids = KnownPieces(self._encode_piece)
         self._letters = byte_letters()
         self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
         # How the vocabulary writes the space before a word, if at all.
@@ -96,23 +111,22 @@ class WordEncoder:
         """The ids of each text (null: none) as little-endian unsigned 32-bit integers."""
         for text in texts:
             if len(self._ids) > self._max_words:
-                self._ids.clear()
-            yield b"".join(map(self._ids.__getitem__, words_with_spaces(text or "")))
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a word not seen before. Letters alone are a single piece to every such tokenizer and
-        go to its merges directly; a mark after them is a piece of its own."""
-        if word[:1] == " " and word[1:].isalpha():
-            return self._merged(word[1:])
-        if word[:1] == " " and word[-1] in _WORD_MARKS and word[1:-1].isalpha():
-            return self._ids[word[:-1]] + self._ids[word[-1]]
-        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def _merged(self, word: str) -> bytes:
-        letters = self._normalize(word)
+                self._ids.forget_newer_half()
+            yield b"".join(map(self._ids.__getitem__, pieces(text or "")))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of a piece not seen before; letters alone go to the tokenizer's merges directly."""
+        word = piece[1:] if piece[:1] == " " else piece
+        if word.isalpha():
+            letters = self._normalize(word)
+            if letters.isalpha():
+                return self._merged(letters, self._space if word != piece else "")
+        return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, letters: str, space: str) -> bytes:
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(self._letters)
-        return array("I", [token.id for token in self._tokenizer.model.tokenize(self._space + letters)]).tobytes()
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(space + letters)]).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -48,11 +48,15 @@ def documents(spark, texts=TEXTS):
 
 
 def whole_ids(path, text):
+    return whole_ids_of_all(path, [text])[0]
+
+
+def whole_ids_of_all(path, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def invented_words(seed, n, vocabulary=400):
@@ -68,6 +72,17 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(path):
         assert got == [whole_ids(path, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("path", [BYTE_FILE, WORD_FILE])
+def test_ids_of_odd_characters_in_any_order(path):
+    # Made up for the test: characters that Python and tokenizers may class differently, side by side.
+    odd = ["a", "Σ", "e\u0301", "\u0301", "İ", "½", "²", "3", "_", "!", "'s", "'RE"]
+    odd += [" ", "  ", "\n", "\x1c", "\xa0", "ไทย", "\U00010107", "🙂"]
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(odd, 8)) for _ in range(3000)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(path).encode(texts)]
+    assert got == whole_ids_of_all(path, texts)
+
+
 def test_context_totals_match_plain_sums(spark):
     docs = documents(spark, TEXTS + [" ".join(invented_words(i, 40 * i)) for i in range(60)])
     histogram = length_histogram.length_histogram(docs, BYTE_FILE).cache()
