@@ -228,6 +228,12 @@ def _counted_temperature(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("temp").isNotNull() & (F.col("temp") != F.lit(MISSING_TEMP)))
 
 
+def station_day_temperature(observations: DataFrame) -> DataFrame:
+    """Mean Celsius of real readings per station code and day: station, date, value_c."""
+    dated = _counted_temperature(observations).where(F.col("date").isNotNull())
+    return dated.groupBy("station", "date").agg(F.avg(fahrenheit_to_celsius("temp")).alias("value_c"))
+
+
 def station_temperature_ranking(
     observations: DataFrame, k: int = 10, hottest: bool = True, min_rows: int = 30
 ) -> DataFrame:

@@ -174,3 +174,10 @@ def user_film_recommendations(spark, tables_dir):
 def film_rating_drift(spark, tables_dir):
     """Change of each film's mean rating from one year to the next."""
     return f.film_rating_drift(_ratings(spark, tables_dir))
+
+
+def films_liked_together(spark, tables_dir):
+    """Ten films most often liked by the same users, for each film."""
+    from skyreel.operators.companions import films_liked_together as liked_together
+
+    return liked_together(_films(spark, tables_dir), _ratings(spark, tables_dir))

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyreel.functions.weather import decode_event_flags as decode_flags
@@ -229,6 +231,20 @@ def station_day_upsert(spark, tables_dir):
     return station_day_batches_upsert(_obs(spark, tables_dir), new_work_dir(spark, "station-day"))
 
 
+def temperature_neighbour_check(spark, tables_dir):
+    """Station-days over ten degrees from the same day at the five nearest stations."""
+    from skyreel.operators.neighbours import temperature_neighbour_check as check
+
+    return check(_obs(spark, tables_dir), read_table(spark, tables_dir, STATIONS))
+
+
+def next_day_temperature_forecast(spark, tables_dir):
+    """Forecasts of every station's next day from the end of March 2024 on; the model is kept under
+    the shared folder for later forecasts."""
+    from skyreel.operators.forecast import next_day_temperature_forecast as forecast
+
+    return forecast(_obs(spark, tables_dir), dt.date(2024, 3, 31), new_work_dir(spark, "forecast-model"))
+
 
 def station_climate_clusters(spark, tables_dir):
     """k-means clusters of stations by seasonal temperature and precipitation profile."""
