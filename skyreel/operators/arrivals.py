@@ -115,3 +115,26 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
 def date_month(date: str = "date"):
     """Month of the observation day as yyyy-MM, the station-day table's partition."""
     return F.date_format(F.col(date), "yyyy-MM")
+
+
+ARCHIVED_VALUES = ("name", "latitude", "longitude", "temp", "prcp", "frshtt")
+
+
+def backfill_station_days(archive: DataFrame, observations: DataFrame, output_dir: str) -> DataFrame:
+    """Add archived station-days that were never received to the station-day table.
+
+    A station-day counts as received if ``observations`` has any row for it, and never changes. Writes
+    under ``output_dir``: ``set_aside`` (archive rows without station or date), ``added`` and
+    ``completed``, the table of :func:`station_day_batches_upsert` with the added days. Returns the
+    added days, one whole archive row each; a second run on the completed table adds none.
+    """
+    has_key = F.col("station").isNotNull() & F.col("date").isNotNull()
+    archive.where(~has_key).write.parquet(f"{output_dir}/set_aside")
+    archived = archive.where(has_key).groupBy(*STATION_DAY_KEY).agg(F.min(F.struct(*ARCHIVED_VALUES)).alias("row"))
+    received = observations.select(*STATION_DAY_KEY).distinct()
+    missing = archived.join(received, list(STATION_DAY_KEY), "leftanti").select(*STATION_DAY_KEY, "row.*")
+    missing.write.parquet(f"{output_dir}/added")
+    added = observations.sparkSession.read.parquet(f"{output_dir}/added")
+    current = station_day_batches_upsert(observations, output_dir)
+    current.unionByName(added, allowMissingColumns=True).write.parquet(f"{output_dir}/completed")
+    return added
