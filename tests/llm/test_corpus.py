@@ -346,6 +346,34 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert repeated_passages.without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_amid_sentences_go(spark):
+    passage = " ".join(invented_words(1, 51, vocabulary=5000))
+    own = [" ".join(invented_words(10 + i, 20, vocabulary=5000)) for i in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}.", f"{own[2]} {passage} {own[3]}."]
+    docs = documents(spark, texts)
+    first, second = repeated_passages.without_repeated_passages(docs).orderBy("doc.doc_id").collect()
+    assert first["text"] == texts[0]
+    assert second["text"].startswith(own[2]) and second["text"].endswith(f"{own[3]}.")
+    assert len(second["text"].split()) <= 40 + 51 - repeated_passages.PASSAGE_WORDS
+
+
+def test_chosen_windows_leave_few_words_of_any_passage():
+    hashes = repeated_passages.WordHashes()
+    for seed in range(300):
+        dice = random.Random(seed)
+        passage = [w + "." * (dice.random() < 0.15) for w in invented_words(seed, 50, vocabulary=5000)]
+        found = []
+        for side in (1, 2):
+            before, after = (invented_words(1000 * side + seed + i, 20, vocabulary=5000) for i in (0, 500))
+            before[-1] += "." * dice.randrange(2)
+            text = "".join(w + dice.choice("  \n") for w in before + passage + after)
+            first, digests = repeated_passages.chosen_windows(text, hashes)
+            found.append(dict(zip(digests.tolist(), first.tolist())))
+        same = [found[1][d] for d in found[1].keys() & found[0].keys()]
+        _, removed = repeated_passages.cut_passages(text, same, repeated_passages.PASSAGE_WORDS)
+        assert len(removed) == 1, seed
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "TREE_SIZE", 8)
     from xxhash import xxh64_intdigest
