@@ -357,6 +357,14 @@ def test_passages_amid_sentences_go(spark):
     assert len(second["text"].split()) <= 40 + 51 - repeated_passages.PASSAGE_WORDS
 
 
+def test_common_lines_in_an_order_of_their_own_stay(spark):
+    words = invented_words(3, 60, vocabulary=5000)
+    texts = [f"{word}\n{' '.join(invented_words(100 + i, 12))}" for i, word in enumerate(words)]
+    docs = documents(spark, [*texts, "\n".join(words)])
+    got = {r["doc"]["doc_id"]: r["text"] for r in repeated_passages.without_repeated_passages(docs).collect()}
+    assert got[60] == "\n".join(words)
+
+
 def test_chosen_windows_leave_few_words_of_any_passage():
     hashes = repeated_passages.WordHashes()
     for seed in range(300):
