@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyreel.sources.tables import stored
@@ -46,13 +46,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint of every row of ``docs`` (doc_id, text)."""
+def text_fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
+    """:func:`fingerprint` of column ``text``."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
-    return docs.select(F.col("doc_id").cast("long"), F.arrow_udf(of_texts, "long")("text").alias("fingerprint"))
+    return F.arrow_udf(of_texts, "long")("text").alias("fingerprint")
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id and fingerprint of every row of ``docs`` (doc_id, text)."""
+    return docs.select(F.col("doc_id").cast("long"), text_fingerprint(shingle_words))
 
 
 class BKTree:
@@ -194,7 +199,19 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group of near copies, all columns kept."""
-    groups = near_copies(docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.select(F.struct("*").alias("doc")).join(kept, F.col("doc.doc_id") == F.col("kept_id"), "leftsemi").select("doc.*")
+    """One row of ``docs`` for each group of near copies, all columns kept.
+
+    It is the one with the smallest doc_id; rows without an id come last, then the text's hash decides.
+    Here fingerprints are linked, not ids, so rows without an id belong to groups like all others, and
+    different texts under one id are apart. Of a row stored several times any one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    found = stored(docs.select(key, text_fingerprint()), "fingerprints")
+    groups = connected(close_links(found.select("fingerprint", F.col("fingerprint").alias("doc")).distinct()))
+    kept = (
+        found.join(groups, found["fingerprint"] == groups["doc"], "left")
+        .groupBy(F.coalesce("first", "fingerprint").alias("group"))
+        .agg(F.min("key").alias("key"))
+    )
+    rows = docs.select(F.struct("*").alias("doc"), key).dropDuplicates(["key"])
+    return rows.join(kept, "key", "leftsemi").select("doc.*")

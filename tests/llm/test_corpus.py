@@ -411,10 +411,18 @@ def test_fingerprints_and_groups_equal_brute_force(spark, monkeypatch):
             assert r["component_id"] == group[r["doc_id"]]
     assert len(set(group.values())) < len(group) - 15, "the made-up edits must form groups"
     kept = near_copies.one_of_each(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*group.values(), None}
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (" ".join(invented_words(i, 40)) for i in range(4))
+    rows = [(None, one), (5, two), (5, two), (None, two), (7, two), (None, three), (None, three), (5, four)]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, one), (5, two), (None, three), (5, four)])
+    assert near_copies.one_of_each(kept.limit(0)).count() == 0
+
+
 def test_long_chains_end_in_one_group(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "doc long, first long")
     got = {r["doc"]: r["first"] for r in near_copies.connected(links).collect()}
