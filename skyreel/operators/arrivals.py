@@ -88,7 +88,8 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     Rows without a date are written to ``<output_dir>/quarantine``. The station-day table at
     ``<output_dir>/station_day`` is partitioned by month of date and keeps, per station and day,
     the row that arrived last; each batch rewrites only the months it touches. Because the
-    merge keeps the latest row whether stored or new, batches may come in any order.
+    merge keeps the latest row whether stored or new, batches may come in any order. Rows without
+    an arrival time are a batch of their own, the first, and give way to any row that has one.
     """
     spark = observations.sparkSession
     observations.where(F.col("date").isNull()).write.parquet(f"{output_dir}/quarantine")
@@ -99,12 +100,16 @@ def station_day_batches_upsert(observations: DataFrame, output_dir: str, period:
     for batch, month in pairs:
         months.setdefault(batch, []).append(month)
     table = f"{output_dir}/station_day"
-    starts = sorted(months)
+    starts = sorted(months, key=lambda batch: batch or dt.date.min)
     for number, (batch, following) in enumerate(zip(starts, [*starts[1:], None]), start=1):
+        rows = observations.where(F.col("date").isNotNull())
         # Bounds on the arrival time itself let Parquet statistics skip other periods' files.
-        rows = observations.where(F.col("date").isNotNull() & (F.col("received_at") >= _midnight(batch)))
-        if following is not None:
-            rows = rows.where(F.col("received_at") < _midnight(following))
+        if batch is None:
+            rows = rows.where(F.col("received_at").isNull())
+        else:
+            rows = rows.where(F.col("received_at") >= _midnight(batch))
+            if following is not None:
+                rows = rows.where(F.col("received_at") < _midnight(following))
         merge_latest_into_partitioned_table(
             rows, table, STATION_DAY_KEY, "received_at", date_month(), version=number, touched=months[batch]
         )

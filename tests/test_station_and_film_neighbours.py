@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -92,5 +93,6 @@ def test_backfill_adds_only_days_never_received(spark):
     completed = spark.read.parquet(f"{folder}/completed")
     assert {(r.station, r.temp) for r in completed.collect()} == {("a", 30.0), ("b", 99.0), ("0a", 99.0)}
     assert spark.read.parquet(f"{folder}/set_aside").count() == 2
-    again = completed.withColumn("received_at", F.coalesce("received_at", F.lit(received)))
-    assert arrivals.backfill_station_days(archive, again, new_work_dir(spark, "backfill-test")).count() == 0
+    second = new_work_dir(spark, "backfill-test")
+    assert arrivals.backfill_station_days(archive, completed, second).count() == 0
+    assert Counter(spark.read.parquet(f"{second}/completed").collect()) == Counter(completed.collect())
