@@ -75,14 +75,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables come from ``integer_vectors``. A query isn't compared with rows of its own id, nor
     with vectors of another length; ties go to the smaller vec_id; fewer candidates give fewer
-    rows. Queries and candidates meet block by block, each block pair in its own task.
+    rows. An id stored several times counts once in either table, with the least of its vectors.
+    Queries and candidates meet block by block, each block pair in its own task.
     """
     candidate_blocks, query_blocks = (
         max(1, -(-table.count() // size)) for table, size in ((vectors, CANDIDATES), (queries, QUERIES))
     )
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return table.withColumns(
+        once = table.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        return once.withColumns(
             {own: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "dimensions": F.size("vector")}
         ).withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1}L)")))
 

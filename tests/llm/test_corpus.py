@@ -323,6 +323,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert len(got) == 20
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [i + 1, 1]) for i in range(8)]
+    table = spark.createDataFrame(rows + rows[:1] * 2 + rows[6:], "vec_id long, vector array<long>")
+    got = nearest_vectors.top_k(table, table.where("vec_id = 0"), k=4).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in got] == [(1, 7), (2, 6), (3, 5), (4, 4)]
+
+
 def test_bounds_are_never_below_the_product():
     x = np.random.default_rng(4).normal(size=(50, 64))
     exact = x @ x.T
