@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyreel.llm import (
+    grouped_packing,
     length_histogram,
     near_copies,
     nearest_vectors,
@@ -17,6 +18,7 @@ from skyreel.llm import (
     quality_rules,
     record_files,
     repeated_passages,
+    source_divergence,
     source_mix,
     url_verdicts,
     virtual_slots,
@@ -26,6 +28,7 @@ from skyreel.sources.tables import new_work_dir, read_table
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
+TEXT_END_ID = 0
 SHARDS = 24
 
 
@@ -118,3 +121,23 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     groups = near_copies.near_copies(read_table(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unpadded_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 1024 tokens without padding."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = grouped_packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), TEXT_END_ID)
+    return pieces.select(
+        "doc_id",
+        "start",
+        F.floor(F.octet_length("ids") / 4).alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that set each of them apart."""
+    return source_divergence.divergence_audit(read_table(spark, tables_dir, "documents"))
