@@ -31,10 +31,10 @@ BATCH_BYTES = 1 << 23
 
 PIECE = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
-    + [("part", pa.int32()), ("number", pa.int64())]
+    + [("length", pa.int64()), ("part", pa.int32()), ("number", pa.int64())]
 )
 PLACED = pa.schema([*list(PIECE)[:4], ("sequence_id", pa.int64()), ("offset", pa.int64())])
-PIECE_SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, part int, number long"
+PIECE_SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, length long, part int, number long"
 PLACED_SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -119,7 +119,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1))):
                 ids += end
                 for at in range(0, len(ids), step):
-                    rows.append((doc_id, at // 4, ids[at : at + step], len(ids) // 4, part, number))
+                    own = ids[at : at + step]
+                    rows.append((doc_id, at // 4, own, len(ids) // 4, len(own) // 4, part, number))
                     size += step
                     number += 1
                     if size >= BATCH_BYTES:
@@ -155,7 +156,7 @@ def pack_documents(
         if not (group := list(batches)):
             return
         pieces = pa.Table.from_batches(group)
-        lengths = np.array([len(ids) // 4 for ids in pieces["ids"].to_pylist()], np.int64)
+        lengths = pieces["length"].to_numpy()
         # In the same order on every run, whichever way the pieces arrived.
         order = np.lexsort((pieces["number"].to_numpy(), pieces["part"].to_numpy(), -lengths))
         doc_ids, starts, ids, doc_tokens = (pieces[name].to_pylist() for name in PIECE.names[:4])
@@ -171,10 +172,10 @@ def pack_documents(
         yield as_batch(rows, PLACED)
 
     pieces = stored(token_pieces(docs, tokenizer_path, end_id, capacity), "token-pieces")
-    is_full = F.octet_length("ids") == 4 * capacity
+    is_full = F.col("length") == capacity
     left = pieces.where(~is_full)
-    tokens = left.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    groups = left.repartition(max(1, round(tokens / 4 / group_tokens)), "part", "number")
+    tokens = left.agg(F.sum("length")).first()[0] or 0
+    groups = left.repartition(max(1, round(tokens / group_tokens)), "part", "number")
     # Full pieces get the negative numbers.
     alone = (-1 - F.col("part") * F.lit(TASK_SEQUENCES) - F.col("number")).alias("sequence_id")
     whole = pieces.where(is_full).select(*PIECE.names[:4], alone, F.lit(0).cast("long").alias("offset"))
