@@ -33,5 +33,5 @@ def genre_tokens(genres: Column | str) -> Column:
 
 def release_year(title: Column | str) -> Column:
     """Four-digit year inside a final '(dddd)' of the title after trailing spaces; else NULL."""
-    digits = F.regexp_extract(F.rtrim(_col(title)), r"\(([0-9]{4})\)$", 1)
+    digits = F.regexp_extract(F.rtrim(_col(title)), r"\(([0-9]{4})\)\z", 1)
     return F.when(digits != F.lit(""), digits.cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyreel.functions.films import DECIMAL_PATTERN, VALID_RATINGS, genre_tokens, rating_value, release_year
+from skyreel.sources.tables import stored
 
 
 def _value() -> Column:
@@ -203,19 +204,48 @@ def top_raters(ratings: DataFrame, k: int = 10) -> DataFrame:
 def genre_rating_counts(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: ratings with text, distinct raters and distinct films among its rating rows.
 
-    Ratings are first reduced to one row per (film, user), so the genre join sees pairs, not
-    events.
+    Ratings are first reduced to one row per (film, user), so the genre join for the raters sees pairs,
+    not events; films and ratings are counted from one row per film.
     """
-    pairs = ratings.groupBy("movie_id", "user_id").agg(F.count("rating").alias("_n"))
-    return (
-        film_genres(films)
-        .join(pairs, "movie_id")
+    pairs = stored(ratings.groupBy("movie_id", "user_id").agg(F.count("rating").alias("_n")), "raters")
+    genres = film_genres(films)
+    raters = genres.join(pairs, "movie_id").groupBy("genre").agg(F.count_distinct("user_id").alias("raters"))
+    per_film = pairs.groupBy("movie_id").agg(F.sum("_n").alias("_n"))
+    totals = (
+        genres.join(per_film, "movie_id")
         .groupBy("genre")
-        .agg(
-            F.sum("_n").alias("ratings"),
-            F.countDistinct("user_id").alias("raters"),
-            F.countDistinct("movie_id").alias("films"),
-        )
+        .agg(F.sum("_n").alias("ratings"), F.count_distinct("movie_id").alias("films"))
+    )
+    return totals.join(raters, "genre").select("genre", "ratings", "raters", "films")
+
+
+# Ratings of a film are added up in spans of so many seconds, so that no task has to order all of them.
+SPAN = 30 * 86_400
+
+
+def film_mean_before_rating(ratings: DataFrame) -> DataFrame:
+    """Every rating row with its film's mean rating as it stood just before.
+
+    ``prior_ratings`` counts the film's rows with a value and a strictly smaller ``rated_at``, and
+    ``prior_avg`` is their mean (null without any), so later ratings never change a row. Totals of whole
+    spans of time are added up per film; only within a span are the rows themselves ordered.
+    """
+    span = F.floor(F.col("rated_at") / SPAN)
+    rows = ratings.withColumns({"_value": _value(), "_span": span})
+    totals = {"n": F.count("_value"), "sum": F.sum("_value")}
+    earlier = Window.partitionBy("movie_id").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        rows.groupBy("movie_id", "_span")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select("movie_id", "_span", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in totals))
+    )
+    within = Window.partitionBy("movie_id", "_span").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    own = {f"_own_{name}": F.coalesce(total.over(within), F.lit(0)) for name, total in totals.items()}
+    n, total = F.col("_n") + F.col("_own_n"), F.col("_sum") + F.col("_own_sum")
+    return (
+        rows.withColumns(own)
+        .join(spans, ["movie_id", "_span"])
+        .select(*ratings.columns, n.alias("prior_ratings"), F.when(n > 0, total / n).alias("prior_avg"))
     )
 
 

@@ -181,3 +181,8 @@ def films_liked_together(spark, tables_dir):
     from skyreel.operators.companions import films_liked_together as liked_together
 
     return liked_together(_films(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def film_mean_before_rating(spark, tables_dir):
+    """Every rating with its film's mean just before it, for models that must not look ahead."""
+    return f.film_mean_before_rating(_ratings(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyreel.functions.geo import REGION_BOXES, UNKNOWN_REGION, relabel_regions
 from skyreel.operators import films as film_ops
 from skyreel.operators import weather as w
-from skyreel.sources.keyed import publish_jdbc, publish_keyed_table
+from skyreel.sources.keyed import publish_keyed_table, upsert_statement
 from skyreel.sources.tables import new_work_dir, stored
 
 WEATHER_RESULTS = (
@@ -154,22 +154,30 @@ def film_ratings_report(
     return stacked.drop("_problem")
 
 
-def publish_best_films(
+def publish_film_results(
     films: DataFrame,
     ratings: DataFrame,
     url: str,
     properties: dict[str, str],
     run_sql: Callable[[str], None],
     min_ratings: int = 5000,
+    k: int = 10,
 ) -> None:
-    """Upsert the best films into their database table, keyed by movieId.
+    """Upsert the best films, genre means and most-rated films into their database tables.
 
-    URL, credentials and the connection behind ``run_sql`` are the caller's. A row that breaks the
-    stored types fails the staging write, before the table is touched.
+    URL, credentials and the connection behind ``run_sql`` are the caller's. All three results are staged
+    before the first table changes, so a row that breaks the stored types, or a failed write, leaves
+    every table as it was. Each table then changes through a single statement.
     """
-    table, key, value = FILM_TABLES["best"]
-    best = conform_result(film_ops.best_films_sql(films, ratings, min_ratings), value, ("title",))
-    problem = F.concat(F.lit("row breaks the table types: "), F.col("_problem"))
-    checked = F.when(F.col("_problem").isNull(), F.col(key)).otherwise(F.raise_error(problem).cast("bigint"))
-    batch = best.select(checked.cast("int").alias(key), "title", value, F.current_timestamp().alias("update_time"))
-    publish_jdbc(batch, url, table, [key], properties, run_sql)
+    statements = []
+    for result, rows in ratings_report(films, ratings, min_ratings, k).items():
+        table, key, value = FILM_TABLES[result]
+        problem = F.concat(F.lit(f"row breaks the types of {table}: "), F.col("_problem"))
+        checked = F.when(F.col("_problem").isNull(), F.col(key)).otherwise(F.raise_error(problem).cast(rows.schema[key].dataType))
+        batch = rows.withColumn(key, checked).drop("_problem")
+        batch = batch.withColumns({c: F.col(c).cast(t) for c, t in STORED_TYPES.items() if c in batch.columns})
+        batch = batch.withColumn("update_time", F.current_timestamp())
+        batch.write.jdbc(url, f"{table}_staging", mode="overwrite", properties=properties)
+        statements.append(upsert_statement(url, table, f"{table}_staging", batch.columns, [key]))
+    for statement in statements:
+        run_sql(statement)

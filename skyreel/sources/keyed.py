@@ -38,10 +38,16 @@ def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _write(df: DataFrame, table_dir: str, version: int, periods: Sequence[str | None]) -> str:
-    """Write ``df`` to a fresh folder, by period if it has periods, then commit it."""
+    """Write ``df`` to a fresh folder, by period if it has periods, then commit it.
+
+    The rows of a period are gathered first, so that it becomes one file, or several if it is large.
+    """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{table_dir.rstrip('/')}/data/version={version}/attempt={attempt}"
-    df.write.mode("errorifexists").partitionBy(*([PERIOD] if PERIOD in df.columns else [])).parquet(folder)
+    if PERIOD in df.columns:
+        df.hint("rebalance", PERIOD).write.mode("errorifexists").partitionBy(PERIOD).parquet(folder)
+    else:
+        df.write.mode("errorifexists").parquet(folder)
     rows = [(version, attempt, p, folder if p is None else f"{folder}/{PERIOD}={p}") for p in periods]
     commit = df.sparkSession.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
     commit.write.mode("append").parquet(f"{table_dir.rstrip('/')}/commits")
@@ -198,10 +204,14 @@ def publish_jdbc(
     """
     staging = staging_table or f"{table}_staging"
     batch.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    run_sql(upsert_statement(url, table, staging, batch.columns, keys))
+
+
+def upsert_statement(url: str, table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """The one statement that upserts a staging table, in the dialect of the database at ``url``."""
     if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-        run_sql(replace_statement(table, staging, batch.columns))
-    else:
-        run_sql(merge_statement(table, staging, batch.columns, keys))
+        return replace_statement(table, staging, columns)
+    return merge_statement(table, staging, columns, keys)
 
 
 def replace_statement(table: str, staging: str, columns: Sequence[str]) -> str:

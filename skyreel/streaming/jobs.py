@@ -12,19 +12,24 @@ from pyspark.sql import types as T
 
 from skyreel.functions.weather import EVENT_NAMES, event_flag, fahrenheit_to_celsius
 from skyreel.operators import arrivals
+from skyreel.operators import sessions as s
 from skyreel.operators import weather as w
 from skyreel.sources.keyed import (
+    PERIOD,
     add_into_partitioned_table,
+    merge_into_partitioned_table,
     merge_latest_into_partitioned_table,
     read_keyed_table,
     read_partitioned_table,
     write_snapshot,
 )
+from skyreel.streaming.silence import ALARM_SCHEMA, SILENCE, station_alarms
 
 # Files taken per micro-batch; a bound on the work of one batch.
 FILES_PER_BATCH = 64
 # Running totals of station groups are stored in this many buckets; a batch rewrites those it touches.
-STATE_BUCKETS = 64
+# Most batches touch all of them; a large bucket is written by several tasks.
+STATE_BUCKETS = 8
 
 
 def state_bucket():
@@ -216,11 +221,46 @@ def streaming_watermark_counts(stream: DataFrame, table: str, checkpoint: str, d
     return read_keyed_table(stream.sparkSession, f"{table}/counts")
 
 
+def silent_station_alarms(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """One alarm for each time that a station sent nothing for over a week.
+
+    Alarms are appended to ``table`` as soon as later arrivals show the silence; the stations' last
+    arrivals and timers live in Spark's checkpointed state. ``stream`` is in order of arrival.
+    """
+    writer = station_alarms(stream).writeStream.format("parquet").option("path", table).outputMode("append")
+    drain(stream.sparkSession, writer, checkpoint)
+    alarms = stream.sparkSession.read.schema(ALARM_SCHEMA).parquet(table)
+    last = F.col("last_received")
+    return alarms.select(
+        "station", F.timestamp_micros(last).alias("last_received_at"), F.timestamp_micros(last + SILENCE).alias("alarm_at")
+    )
+
+
+def rating_sessions(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Users' sessions of rating films, kept current while ratings arrive in any order.
+
+    Sessions are stored in buckets of users. A batch adds its own parts to the sessions of the buckets
+    that it touches, and may so extend, join or precede sessions stored before.
+    """
+    bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64("user_id"), F.lit(STATE_BUCKETS)))
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        with read_once(s.session_parts(df)) as parts:
+            merge_into_partitioned_table(
+                parts, table, bucket, batch_id + 1, lambda rows: s.join_sessions(rows, also_by=(PERIOD,))
+            )
+
+    drain(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint)
+    return s.count_films(read_partitioned_table(stream.sparkSession, table))
+
+
 STREAM_JOBS: dict[str, Callable[[DataFrame, str, str], DataFrame]] = {
     "streaming_event_counts": streaming_event_counts,
     "streaming_movie_rating_counts": streaming_movie_rating_counts,
     "streaming_region_season_temperature": streaming_region_season_temperature,
     "streaming_observation_ingest": streaming_observation_ingest,
     "incremental_station_season_stats": incremental_station_season_stats,
+    "silent_station_alarms": silent_station_alarms,
+    "rating_sessions": rating_sessions,
     "late_observation_watermark_counts": streaming_watermark_counts,
 }
