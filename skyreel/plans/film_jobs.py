@@ -165,10 +165,10 @@ def rating_prediction_model(spark, tables_dir):
 
 
 def user_film_recommendations(spark, tables_dir):
-    """Ten best unrated films per user from the rating model fitted on all valid ratings."""
-    from skyreel.operators.models import recommend_unrated
+    """Ten best unrated films per user, by the user's own taste and by what all users like."""
+    from skyreel.operators.recommendations import recommend_films
 
-    return recommend_unrated(_ratings(spark, tables_dir), _films(spark, tables_dir))
+    return recommend_films(_ratings(spark, tables_dir), _films(spark, tables_dir))
 
 
 def film_rating_drift(spark, tables_dir):
