@@ -24,7 +24,7 @@ from skyreel.llm import (
     virtual_slots,
 )
 from skyreel.llm.encoding import tokenizer_file
-from skyreel.sources.tables import new_work_dir, read_table
+from skyreel.sources.tables import new_work_dir, read_table, stored
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
@@ -35,7 +35,9 @@ SHARDS = 24
 def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that every context limit keeps, for choosing one."""
     docs = read_table(spark, tables_dir, "documents")
-    return length_histogram.context_totals(length_histogram.length_histogram(docs, tokenizer_file(BYTE_TOKENIZER)))
+    # Its few rows are read several times.
+    histogram = stored(length_histogram.length_histogram(docs, tokenizer_file(BYTE_TOKENIZER)), "length-histogram")
+    return length_histogram.context_totals(histogram)
 
 
 def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,18 +75,7 @@ def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict on every document."""
-    ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
-    return ledger.select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        (~quality_rules.BASE.keeps(F.col("failures"))).alias("base_failed"),
-        quality_rules.PROSE.keeps(F.col("failures")).alias("kept"),
-        "failures",
-    )
+    return quality_rules.audit(read_table(spark, tables_dir, "documents"), new_work_dir(spark, "quality"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
-    """For each length in the histogram, taken as a context limit, what it keeps and cuts.
+    """For each length in a stored histogram, taken as a context limit, what it keeps and cuts.
 
     documents_within and tokens_within cover the documents that fit; documents_longer and
     tokens_longer are the suffix sums over those that don't; tokens_kept is the total when every
@@ -67,7 +67,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
             (F.col("all_tokens") - F.col("tokens_longer") + F.col("n_tokens") * F.col("documents_longer")).alias(
                 "tokens_kept"
             ),
-            (1 - F.col("documents_longer") / F.col("all_documents")).alias("share_within"),
+            ((F.col("all_documents") - F.col("documents_longer")) / F.col("all_documents")).alias("share_within"),
         )
     )
 

@@ -25,10 +25,13 @@ SEQUENCE_TOKENS = 4096
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False
+) -> DataFrame:
     """Encode whole texts (null: empty), add ``end_id`` and cut what exceeds ``capacity`` tokens.
 
-    ``number`` counts the pieces of one length within ``part``, the task that made them.
+    ``number`` counts the pieces of one length within ``part``, the task that made them. With ``keep_ids``
+    each piece has its ids too, as little-endian unsigned 32-bit integers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,15 +45,18 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + capacity)]
                     length = len(own) // 4
-                    rows.append((doc_id, piece, start, length, zlib.crc32(own), part, seen[length]))
+                    row = (doc_id, piece, start, length, zlib.crc32(own), part, seen[length])
+                    rows.append((*row, own) if keep_ids else row)
                     seen[length] += 1
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
         + [("ids_crc32", pa.int64()), ("part", pa.int32()), ("number", pa.int64())]
+        + [("ids", pa.binary())] * keep_ids
     )
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
+    columns = PIECE_SCHEMA + ", ids binary" * keep_ids
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns)
 
 
 class Lengths:
@@ -175,14 +181,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return (
         pieces.join(starts, ["length", "part"])
         .withColumn("place", found)
-        .select("doc_id", "piece", "start", "length", "ids_crc32", "place.*")
+        .select(*(c for c in pieces.columns if c not in ("part", "number")), "place.*")
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False
+) -> DataFrame:
     """Pack all of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     One row per piece: doc_id, piece, start (the document's tokens before it), length, ids_crc32,
-    sequence_id and offset. A null or empty text is the end id alone; repeated rows are packed each.
+    sequence_id and offset, and with ``keep_ids`` the piece's ids. A null or empty text is the end id
+    alone; repeated rows are packed each.
     """
-    return pack(stored(cut_pieces(docs, tokenizer_path, end_id, capacity), "pieces"), capacity)
+    return pack(stored(cut_pieces(docs, tokenizer_path, end_id, capacity, keep_ids), "pieces"), capacity)

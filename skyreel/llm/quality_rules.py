@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyreel.sources.tables import stored
+
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -100,8 +102,31 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(docs: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """The rows of ``docs`` that a policy keeps, with all their columns."""
-    return with_ledger(docs).where(policy.keeps(F.col("failures"))).select("doc.*")
+    """The rows of ``docs`` that a policy keeps, with all their columns.
+
+    They are read from a stored table that has each row's ledger entry beside it.
+    """
+    return stored(with_ledger(docs), "rows-with-ledger").where(policy.keeps(F.col("failures"))).select("doc.*")
+
+
+def audit(docs: DataFrame, folder: str, policy: Policy = PROSE) -> DataFrame:
+    """Store the ledger of ``docs`` under ``folder`` and judge every document by a policy from it.
+
+    Returns the ledger with ``kept``, ``base_failed`` and the policy's version as ``policy``. What each of
+    its rules does is stored beside the ledger (see :func:`ablations`).
+    """
+    rule_ledger(docs).write.parquet(f"{folder}/ledger")
+    ledger = docs.sparkSession.read.parquet(f"{folder}/ledger")
+    ablations(ledger, policy).write.parquet(f"{folder}/ablations/policy={policy.version}")
+    return verdicts(ledger, policy)
+
+
+def verdicts(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
+    """The ledger with a policy's verdict on each document, without reading a text."""
+    failures = F.col("failures")
+    return ledger.withColumns(
+        {"base_failed": ~BASE.keeps(failures), "kept": policy.keeps(failures), "policy": F.lit(policy.version)}
+    )
 
 
 def ablations(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:

@@ -17,6 +17,8 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +94,36 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder.rstrip('/')}/index")
 
 
+def write_sequences(pieces: DataFrame, folder: str) -> None:
+    """Write packed sequences as record files, one record for each sequence.
+
+    ``pieces`` has sequence_id, offset and ids (little-endian unsigned 32-bit integers). The index has
+    the sequence's number as doc_id. ``folder`` must be new and on storage that all executors share.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_folder(folder)
+        part, offset, start = TaskContext.get().partitionId(), 0, 0
+        name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
+        files.create_dir(f"{root}/records", recursive=True)
+        rows = ((i.as_py(), ids.as_py()) for batch in batches for i, ids in zip(*batch.columns))
+        with files.open_output_stream(f"{root}/records/{name}", buffer_size=1 << 20) as out:
+            index = []
+            for sequence, group in groupby(rows, key=itemgetter(0)):
+                ids = np.frombuffer(b"".join(own for _, own in group), "<u4")
+                record = frame(ids, 4)
+                out.write(record)
+                index.append((sequence, name, part, offset, len(ids), start))
+                offset += len(record)
+                start += len(ids)
+            yield index_batch(index)
+
+    # All pieces of a sequence lie in one range.
+    ordered = pieces.select("sequence_id", "offset", "ids").repartitionByRange("sequence_id")
+    in_place = ordered.sortWithinPartitions("sequence_id", "offset").select("sequence_id", "ids")
+    in_place.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder.rstrip('/')}/index")
+
+
 def index_batch(rows: list[tuple]) -> pa.RecordBatch:
     names = ["doc_id", "file", "part", "offset", "n_tokens", "start_in_file"]
     kinds = [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]

@@ -103,6 +103,12 @@ def test_context_totals_match_plain_sums(spark):
     assert half == sorted(lengths)[math.ceil(len(lengths) / 2) - 1]
 
 
+def test_every_tenth_of_ten_lengths_is_one_of_them(spark):
+    histogram = spark.createDataFrame([(n, 1) for n in range(1, 11)], "n_tokens long, documents long")
+    totals = length_histogram.context_totals(histogram).cache()
+    assert [length_histogram.length_quantile(totals, n / 10).first()[0] for n in range(1, 11)] == list(range(1, 11))
+
+
 def test_records_come_back_exactly_and_damage_is_noticed(spark, tmp_path):
     folder = str(tmp_path / "records")
     docs = documents(spark)
