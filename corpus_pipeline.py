@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyreel.llm import near_copies, packing, quality_rules, repeated_passages, source_mix
+from skyreel.llm import near_copies, packing, quality_rules, record_files, repeated_passages, source_mix
 from skyreel.llm.encoding import tokenizer_file
 from skyreel.llm.jobs import WORD_END_ID, WORD_TOKENIZER
-from skyreel.sources.tables import read_table, stored
+from skyreel.sources.tables import new_work_dir, read_table, stored
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +35,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' pieces in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), WORD_END_ID)
+    """Pack the documents into training sequences and write those as record files.
+
+    Returns the place of every piece, and the folder of the files as ``records``.
+    """
+    packed = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), WORD_END_ID, keep_ids=True)
+    pieces, folder = stored(packed, "packed-pieces"), new_work_dir(spark, "training-sequences")
+    record_files.write_sequences(pieces, folder)
+    return pieces.drop("ids").withColumn("records", F.lit(folder))
 
 
 STAGES = [
