@@ -26,12 +26,12 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, id_type: str | None = None
 ) -> DataFrame:
     """Encode whole texts (null: empty), add ``end_id`` and cut what exceeds ``capacity`` tokens.
 
-    ``number`` counts the pieces of one length within ``part``, the task that made them. With ``keep_ids``
-    each piece has its ids too, as little-endian unsigned 32-bit integers.
+    ``number`` counts the pieces of one length within ``part``, the task that made them. With
+    ``id_type``, a numpy type such as ``<u2``, each piece has its ids too, as numbers of that type.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,19 +46,27 @@ def cut_pieces(
                     own = ids[4 * start : 4 * (start + capacity)]
                     length = len(own) // 4
                     row = (doc_id, piece, start, length, zlib.crc32(own), part, seen[length])
-                    rows.append((*row, own) if keep_ids else row)
+                    rows.append((*row, converted(own, id_type)) if id_type else row)
                     seen[length] += 1
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
         + [("ids_crc32", pa.int64()), ("part", pa.int32()), ("number", pa.int64())]
-        + [("ids", pa.binary())] * keep_ids
+        + [("ids", pa.binary())] * bool(id_type)
     )
-    columns = PIECE_SCHEMA + ", ids binary" * keep_ids
+    columns = PIECE_SCHEMA + ", ids binary" * bool(id_type)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns)
 
 
+def converted(ids: bytes, id_type: str) -> bytes:
+    """Little-endian unsigned 32-bit ids as numbers of another type; ValueError if one doesn't fit."""
+    numbers = np.frombuffer(ids, "<u4")
+    if numbers.max(initial=0) > np.iinfo(id_type).max:
+        raise ValueError(f"the vocabulary has ids that don't fit {id_type}")
+    return numbers.astype(id_type).tobytes()
+
+
 class Lengths:
     """Counts of the lengths still to pack, with the searches that the reduction asks for."""
 
@@ -186,12 +194,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, id_type: str | None = None
 ) -> DataFrame:
     """Pack all of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     One row per piece: doc_id, piece, start (the document's tokens before it), length, ids_crc32,
-    sequence_id and offset, and with ``keep_ids`` the piece's ids. A null or empty text is the end id
+    sequence_id and offset, and with ``id_type`` the piece's ids. A null or empty text is the end id
     alone; repeated rows are packed each.
     """
-    return pack(stored(cut_pieces(docs, tokenizer_path, end_id, capacity, keep_ids), "pieces"), capacity)
+    return pack(stored(cut_pieces(docs, tokenizer_path, end_id, capacity, id_type), "pieces"), capacity)

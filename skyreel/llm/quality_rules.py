@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyreel.sources.tables import stored
-
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -102,11 +100,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(docs: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """The rows of ``docs`` that a policy keeps, with all their columns.
-
-    They are read from a stored table that has each row's ledger entry beside it.
-    """
-    return stored(with_ledger(docs), "rows-with-ledger").where(policy.keeps(F.col("failures"))).select("doc.*")
+    """The rows of ``docs`` that a policy keeps, with all their columns, in one pass over the texts."""
+    return with_ledger(docs).where(policy.keeps(F.col("failures"))).select("doc.*")
 
 
 def audit(docs: DataFrame, folder: str, policy: Policy = PROSE) -> DataFrame:

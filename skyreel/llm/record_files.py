@@ -94,11 +94,12 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder.rstrip('/')}/index")
 
 
-def write_sequences(pieces: DataFrame, folder: str) -> None:
+def write_sequences(pieces: DataFrame, folder: str, id_type: str = "<u4") -> None:
     """Write packed sequences as record files, one record for each sequence.
 
-    ``pieces`` has sequence_id, offset and ids (little-endian unsigned 32-bit integers). The index has
-    the sequence's number as doc_id. ``folder`` must be new and on storage that all executors share.
+    ``pieces`` has sequence_id, offset and ids, numbers of the numpy type ``id_type`` (``<u2`` or ``<u4``).
+    The index has the sequence's number as doc_id. ``folder`` must be new and on storage that all
+    executors share.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,17 +111,16 @@ def write_sequences(pieces: DataFrame, folder: str) -> None:
         with files.open_output_stream(f"{root}/records/{name}", buffer_size=1 << 20) as out:
             index = []
             for sequence, group in groupby(rows, key=itemgetter(0)):
-                ids = np.frombuffer(b"".join(own for _, own in group), "<u4")
-                record = frame(ids, 4)
+                ids = np.frombuffer(b"".join(own for _, own in group), id_type)
+                record = frame(ids, ids.itemsize)
                 out.write(record)
                 index.append((sequence, name, part, offset, len(ids), start))
                 offset += len(record)
                 start += len(ids)
             yield index_batch(index)
 
-    # All pieces of a sequence lie in one range.
-    ordered = pieces.select("sequence_id", "offset", "ids").repartitionByRange("sequence_id")
-    in_place = ordered.sortWithinPartitions("sequence_id", "offset").select("sequence_id", "ids")
+    gathered = pieces.select("sequence_id", "offset", "ids").repartition("sequence_id")
+    in_place = gathered.sortWithinPartitions("sequence_id", "offset").select("sequence_id", "ids")
     in_place.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder.rstrip('/')}/index")
 
 
