@@ -10,6 +10,9 @@ from skyreel.llm.encoding import tokenizer_file
 from skyreel.llm.jobs import WORD_END_ID, WORD_TOKENIZER
 from skyreel.sources.tables import new_work_dir, read_table, stored
 
+# The tokenizer's ids stay below 65536.
+ID_TYPE = "<u2"
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the current quality policy rejects."""
@@ -39,9 +42,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Returns the place of every piece, and the folder of the files as ``records``.
     """
-    packed = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), WORD_END_ID, keep_ids=True)
-    pieces, folder = stored(packed, "packed-pieces"), new_work_dir(spark, "training-sequences")
-    record_files.write_sequences(pieces, folder)
+    pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), WORD_END_ID, id_type=ID_TYPE)
+    folder = new_work_dir(spark, "training-sequences")
+    record_files.write_sequences(pieces, folder, ID_TYPE)
     return pieces.drop("ids").withColumn("records", F.lit(folder))
 
 
