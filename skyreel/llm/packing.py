@@ -22,6 +22,8 @@ from skyreel.llm.encoding import encoder
 from skyreel.sources.tables import stored
 
 SEQUENCE_TOKENS = 4096
+# Up to so many counts (of pieces by length and task, about 20 MB) are sent to all executors.
+SENT_COUNTS = 1_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
 
@@ -174,7 +176,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     ``pieces`` is a stored table from ``cut_pieces``. An empty table gives no rows.
     """
-    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
+    counts = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
     # At most ``capacity`` rows come to the driver, whatever the number of documents.
     plan = plan_packing(dict(counts.groupBy("length").agg(F.sum("n")).collect()), capacity)
     places = pieces.sparkSession.sparkContext.broadcast(Places(plan))
@@ -185,6 +187,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    if counts.count() <= SENT_COUNTS:
+        starts = F.broadcast(starts)  # else the pieces, which may carry their ids, are shuffled
     found = F.arrow_udf(place, "sequence_id long, offset long")("length", F.col("number") + F.col("earlier"))
     return (
         pieces.join(starts, ["length", "part"])

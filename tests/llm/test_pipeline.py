@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from skyreel.llm import quality_rules, record_files
+from skyreel.llm import packing, quality_rules, record_files
 from skyreel.llm.encoding import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, failures string"
@@ -50,6 +50,14 @@ def test_each_stage_does_its_work_and_keeps_clean_documents(stages):
             assert df.columns == [c.split()[0] for c in SCHEMA.split(", ")]
 
 
+def test_places_dont_depend_on_how_counts_reach_the_pieces(spark, monkeypatch):
+    docs = spark.createDataFrame(invented_documents(), SCHEMA)
+    pieces = corpus_pipeline.stored(packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 1, 700), "pieces")
+    sent = packing.pack(pieces, 700).collect()
+    monkeypatch.setattr(packing, "SENT_COUNTS", 0)
+    assert sorted(packing.pack(pieces, 700).collect()) == sorted(sent) != []
+
+
 def test_record_files_hold_the_ids_of_all_mixed_documents(spark, stages):
     from tokenizers import Tokenizer
 
