@@ -1,8 +1,10 @@
 """Exact top-k search by inner product with bounds from segment means and deviations.
 
 A vector is cut into segments. Their means and deviations bound an inner product from above (which
-bounds the distance from below); a few wide segments rule out most candidates, narrow ones most
-of the rest, and only the survivors' products are computed.
+bounds the distance from below). Wide segments are tried first, narrow ones on what they leave, and
+only the survivors' products are computed. How many candidates the bounds rule out depends on the
+vectors: many where components rise and fall together, hardly any where they are independent. The
+result is exact either way.
 """
 
 from __future__ import annotations

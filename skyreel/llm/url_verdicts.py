@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from skyreel.sources.tables import stored
 
-LONGEST_WORD = 20
+# The domain name system allows no longer label, so longer words of pages can't stand in a host name.
+LONGEST_WORD = 63
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
