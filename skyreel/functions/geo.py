@@ -1,4 +1,4 @@
-"""Continental region of a coordinate pair."""
+"""Continental region of a coordinate pair, and the distance between two of them."""
 
 from __future__ import annotations
 
@@ -19,6 +19,16 @@ REGION_BOXES = (
 
 UNKNOWN_REGION = "Unknown"
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """Kilometres between two places given in degrees, along a sphere of radius 6371 km."""
+    lat, lon, lat2, lon2 = (F.radians(c) for c in (latitude, longitude, other_latitude, other_longitude))
+    across = F.cos(lat) * F.cos(lat2) * F.pow(F.sin((lon2 - lon) / 2), F.lit(2))
+    half_chord = F.sqrt(F.pow(F.sin((lat2 - lat) / 2), F.lit(2)) + across)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+
 
 def relabel_regions(labels, boxes=REGION_BOXES) -> tuple:
     """The boxes with new names, given in box order (seven names, or eight with the name for

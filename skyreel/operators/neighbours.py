@@ -66,10 +66,8 @@ def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
     return reduce(DataFrame.unionByName, found).select("station", "neighbour")
 
 
-def temperature_neighbour_check(
-    observations: DataFrame, stations: DataFrame, k: int = 5, min_neighbours: int = 3, most_degrees: float = 10.0
-) -> DataFrame:
-    """Station-days whose mean Celsius is over ``most_degrees`` from that of their neighbours.
+def neighbour_deviations(observations: DataFrame, stations: DataFrame, k: int = 5, min_neighbours: int = 3) -> DataFrame:
+    """Each station-day's mean Celsius against that of its neighbours on the same day.
 
     Only days on which at least ``min_neighbours`` of the ``k`` neighbours report are judged. Returns
     station, date, value_c, neighbours, expected_c and deviation_c.
@@ -83,8 +81,14 @@ def temperature_neighbour_check(
         .agg(F.count("*").cast("int").alias("neighbours"), F.avg("other_c").alias("expected_c"))
         .where(F.col("neighbours") >= min_neighbours)
     )
-    return (
-        days.join(expected, ["station", "date"])
-        .select("station", "date", "value_c", "neighbours", "expected_c", (F.col("value_c") - F.col("expected_c")).alias("deviation_c"))
-        .where(F.abs(F.round("deviation_c", 6)) > most_degrees)
+    return days.join(expected, ["station", "date"]).select(
+        "station", "date", "value_c", "neighbours", "expected_c", (F.col("value_c") - F.col("expected_c")).alias("deviation_c")
     )
+
+
+def temperature_neighbour_check(
+    observations: DataFrame, stations: DataFrame, k: int = 5, min_neighbours: int = 3, most_degrees: float = 10.0
+) -> DataFrame:
+    """The :func:`neighbour_deviations` of over ``most_degrees``."""
+    deviations = neighbour_deviations(observations, stations, k, min_neighbours)
+    return deviations.where(F.abs(F.round("deviation_c", 6)) > most_degrees)

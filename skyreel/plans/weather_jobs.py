@@ -12,7 +12,7 @@ from skyreel.operators import geo, quality
 from skyreel.operators import weather as w
 from skyreel.operators.arrivals import late_observation_watermark_counts as watermark_counts
 from skyreel.plans.reports import weather_report as run_weather_report
-from skyreel.sources.tables import COUNTRY_AREAS, OBSERVATIONS, STATIONS, new_work_dir, read_table
+from skyreel.sources.tables import COUNTRY_AREAS, OBSERVATIONS, STATIONS, new_work_dir, read_table, stored
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,3 +276,24 @@ def station_day_history(spark, tables_dir):
 def station_heat_waves(spark, tables_dir):
     """Runs of three or more consecutive days of at least 90 °F per station."""
     return quality.station_heat_waves(_obs(spark, tables_dir))
+
+
+def station_series_breaks(spark, tables_dir):
+    """Dates at which a station's temperatures shift lastingly against its neighbours."""
+    from skyreel.operators.breaks import station_series_breaks as breaks
+
+    return breaks(_obs(spark, tables_dir), read_table(spark, tables_dir, STATIONS))
+
+
+def station_position_history(spark, tables_dir):
+    """Write the dated history of every station's positions and return it."""
+    from skyreel.operators.positions import station_position_history as history
+
+    return stored(history(_obs(spark, tables_dir)), "station-positions")
+
+
+def monthly_report_revisions(spark, tables_dir):
+    """Write what each monthly publication stated per region and month, with its changes; return it."""
+    from skyreel.operators.revisions import monthly_report_revisions as revisions
+
+    return stored(revisions(_obs(spark, tables_dir), read_table(spark, tables_dir, STATIONS)), "monthly-publications")
