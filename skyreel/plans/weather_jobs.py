@@ -297,3 +297,10 @@ def monthly_report_revisions(spark, tables_dir):
     from skyreel.operators.revisions import monthly_report_revisions as revisions
 
     return stored(revisions(_obs(spark, tables_dir), read_table(spark, tables_dir, STATIONS)), "monthly-publications")
+
+
+def storm_tracks(spark, tables_dir):
+    """Storms made of thunder reports close in place and date, with their centre on each day."""
+    from skyreel.operators.storms import storm_tracks as tracks
+
+    return tracks(_obs(spark, tables_dir))
