@@ -304,3 +304,10 @@ def storm_tracks(spark, tables_dir):
     from skyreel.operators.storms import storm_tracks as tracks
 
     return tracks(_obs(spark, tables_dir))
+
+
+def daily_temperature_grid(spark, tables_dir):
+    """Write the world's daily temperatures on a 5° grid, one folder per date, and return them."""
+    from skyreel.operators.grid import daily_temperature_grid as grid
+
+    return grid(_obs(spark, tables_dir), read_table(spark, tables_dir, STATIONS), new_work_dir(spark, "temperature-grid"))
