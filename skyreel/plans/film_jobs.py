@@ -186,3 +186,10 @@ def films_liked_together(spark, tables_dir):
 def film_mean_before_rating(spark, tables_dir):
     """Every rating with its film's mean just before it, for models that must not look ahead."""
     return f.film_mean_before_rating(_ratings(spark, tables_dir))
+
+
+def film_mean_confidence(spark, tables_dir):
+    """Each film's mean rating and the range in which it lies when other users are drawn."""
+    from skyreel.operators.confidence import film_mean_confidence as confidence
+
+    return confidence(_ratings(spark, tables_dir))
