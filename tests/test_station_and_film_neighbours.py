@@ -75,6 +75,17 @@ def test_films_liked_together_over_many_blocks(spark, sf001, monkeypatch):
     assert companions.films_liked_together(films, ratings.limit(0)).count() == 0
 
 
+def test_only_the_best_companions_leave_a_pair_of_blocks(spark, sf001, monkeypatch):
+    films, ratings = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("films", "film_ratings"))
+    liked = companions.likes(films, ratings)
+    fans = liked.groupBy("movie_id").agg(F.count("*").alias("fans"))
+    for name in ("COUNTED_LIKES", "KEPT_PAIRS"):
+        monkeypatch.setattr(companions, name, 50)
+    found = companions.similar_films(liked, fans, 2, 1).groupBy("movieId").count()
+    assert found.agg(F.max("count")).first()[0] <= 2 * companions.LEAST_BLOCKS
+    assert_same(companions.films_liked_together(films, ratings), sf001, sql.statement("films_liked_together"))
+
+
 def test_backfill_adds_only_days_never_received(spark):
     day, received = dt.date(2024, 1, 1), dt.datetime(2024, 1, 5)
     values = "name string, latitude double, longitude double, temp double, prcp double, frshtt string"
