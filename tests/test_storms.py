@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from skyreel.operators import storms
 from skyreel.operators.components import connected_components
 from skyreel.operators.storms import storm_tracks
 
@@ -60,6 +61,18 @@ def test_storms_match_plain_comparison(spark, seed):
     assert len({r[:4] for r in found}) < len(found)
 
 
+def test_storms_that_cross_many_areas(spark, monkeypatch):
+    for name, value in (("AREA_CUBES", 3), ("AREA_DAYS", 2), ("COMPARED_PAIRS", 40)):
+        monkeypatch.setattr(storms, name, value)
+    random = np.random.default_rng(5)
+    rows = [
+        (f"s{i}", dt.date(1969, 12, 25) + dt.timedelta(int(random.integers(0, 12))), *random.uniform((-8, -9), (8, 9)).round(2).tolist(), "000010")
+        for i in range(400)
+    ]
+    found = sorted(tuple(r)[:6] for r in storm_tracks(spark.createDataFrame(rows, COLUMNS)).collect())
+    assert found == sorted(r[:6] for r in plain_storms(rows))
+
+
 def test_no_thunder_gives_no_storms(spark):
     assert storm_tracks(spark.createDataFrame([], COLUMNS)).count() == 0
 
