@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from skyreel.operators.upsert import latest_by_key, merge_latest, upsert_by_key
 
 PERIOD = "period"
+# A period's rows are merged, and written, by at most this many tasks.
+PERIOD_PARTS = 8
 COMMIT_SCHEMA = "version long, attempt string, period string, folder string"
 
 
@@ -37,15 +39,16 @@ def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def _write(df: DataFrame, table_dir: str, version: int, periods: Sequence[str | None]) -> str:
+def _write(df: DataFrame, table_dir: str, version: int, periods: Sequence[str | None], gathered: bool = False) -> str:
     """Write ``df`` to a fresh folder, by period if it has periods, then commit it.
 
-    The rows of a period are gathered first, so that it becomes one file, or several if it is large.
+    The rows of a period are gathered first, unless they are already, so that it becomes few files.
     """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{table_dir.rstrip('/')}/data/version={version}/attempt={attempt}"
     if PERIOD in df.columns:
-        df.hint("rebalance", PERIOD).write.mode("errorifexists").partitionBy(PERIOD).parquet(folder)
+        rows = df if gathered else df.hint("rebalance", PERIOD)
+        rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(folder)
     else:
         df.write.mode("errorifexists").parquet(folder)
     rows = [(version, attempt, p, folder if p is None else f"{folder}/{PERIOD}={p}") for p in periods]
@@ -126,6 +129,7 @@ def merge_into_partitioned_table(
     version: int,
     combine: Callable[[DataFrame], DataFrame],
     touched: list | None = None,
+    gathered: bool = False,
 ) -> None:
     """Merge ``batch`` into the period table at ``table_dir``.
 
@@ -135,7 +139,8 @@ def merge_into_partitioned_table(
     column) and written as ``version``; other periods are untouched. Because the base is always
     older than the version written, replaying a batch rebuilds the same version.
     ``touched`` may name the batch's periods when the caller already knows them. Period labels are
-    letters, digits, ``-``, ``_`` and ``.``; a null one is labelled ``none``.
+    letters, digits, ``-``, ``_`` and ``.``; a null one is labelled ``none``. ``gathered`` says that
+    ``combine`` leaves each period's rows in few tasks, so that they needn't be shuffled again to be written.
     """
     spark = batch.sparkSession
     label = F.coalesce(period.cast("string"), F.lit("none"))
@@ -147,7 +152,7 @@ def merge_into_partitioned_table(
     older = _committed(spark, table_dir).where((F.col("version") < version) & F.col(PERIOD).isin(touched))
     if (current := _read_periods(older)) is not None:
         rows = current.unionByName(batch.select(*current.columns))
-    _write(combine(rows.withColumn(PERIOD, label)), table_dir, version, touched)
+    _write(combine(rows.withColumn(PERIOD, label)), table_dir, version, touched, gathered)
 
 
 def merge_latest_into_partitioned_table(
@@ -163,9 +168,11 @@ def merge_latest_into_partitioned_table(
     ``order_by``; merging the same batch again changes nothing."""
 
     def latest(rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, list(keys) + [PERIOD], order_by)
+        # One shuffle brings together both the rows of a key and those of a period's files.
+        parts = rows.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(PERIOD_PARTS))).repartition(PERIOD, "_part")
+        return latest_by_key(parts, [*keys, PERIOD, "_part"], order_by).drop("_part")
 
-    merge_into_partitioned_table(batch, table_dir, period, version, latest, touched)
+    merge_into_partitioned_table(batch, table_dir, period, version, latest, touched, gathered=True)
 
 
 def add_into_partitioned_table(

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from skyreel.plans import reports
+from skyreel.sources import keyed
 
 # Made-up credentials and films.
 PROPERTIES = {"user": "writer", "password": "made-up"}
@@ -79,3 +81,21 @@ def test_no_table_changes_when_a_write_fails(spark, log, monkeypatch):
     with pytest.raises(ConnectionError):
         publish(log, *tables(spark))
     assert [step[0] for step in log] == ["stage"]
+
+
+def test_latest_rows_are_merged_with_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    write, gathered = keyed._write, []
+
+    def explained(df, *rest):
+        df.explain()
+        gathered.append(rest[-1])
+        return write(df, *rest)
+
+    monkeypatch.setattr(keyed, "_write", explained)
+    table = str(tmp_path / "latest")
+    for version in (1, 2):
+        rows = spark.range(40 * version).selectExpr("id % 30 AS k", f"id + {version} AS at", "id % 3 AS month")
+        keyed.merge_latest_into_partitioned_table(rows, table, ["k"], "at", F.col("month"), version)
+    assert gathered == [True, True] and capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    found = {r["k"]: r["at"] for r in keyed.read_partitioned_table(spark, table).collect()}
+    assert found == {k: 2 + max(i for i in range(80) if i % 30 == k) for k in range(30)}
